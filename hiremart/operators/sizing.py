@@ -1,0 +1,17 @@
+"""Size checks that guard explicit broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    Meant for dimension and configuration tables whose row count is cheap to
+    read (Parquet footers).  A larger table is returned unhinted and the join
+    strategy is left to the optimizer and adaptive execution.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
