@@ -47,19 +47,10 @@ def distinct_string_list(col: str, sep: str = ", ") -> Column:
 
 
 def sorted_struct_list(*fields: str) -> Column:
-    """Array of structs of ``fields``, sorted ascending with NULLs last.
-
-    Rows where every field is NULL (the non-match side of an outer join) are
-    left out, so a group without matches gets an empty array.
-    """
-    packed = F.struct(*[F.col(f) for f in fields])
-    present = F.coalesce(*[F.col(f).isNotNull() for f in fields]) if len(fields) > 1 else F.col(fields[0]).isNotNull()
-    keep = F.greatest(*[F.col(f).isNotNull() for f in fields]) if len(fields) > 1 else present
-    items = F.collect_list(F.when(keep, packed))
-    return F.array_sort(
-        items,
-        lambda a, b: _struct_compare_nulls_last(a, b, list(fields)),
-    )
+    """Array of structs of ``fields`` per group, sorted ascending field by field
+    with NULLs last.  Fields that are NULL stay in their struct."""
+    items = F.collect_list(F.struct(*[F.col(f) for f in fields]))
+    return F.array_sort(items, lambda a, b: _struct_compare_nulls_last(a, b, list(fields)))
 
 
 def _struct_compare_nulls_last(a: Column, b: Column, fields: list[str]) -> Column:
