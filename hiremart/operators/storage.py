@@ -10,6 +10,7 @@ readable.  Old versions stay in place; nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -24,16 +25,24 @@ def _ident(name: str) -> str:
 class TableStore:
     """Versioned Parquet tables under ``root``, grouped in namespaces."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Catalog databases live for the whole session, so each store scopes
+        # its namespaces with a prefix derived from its root: two stores never
+        # see each other's tables, while the same root maps to the same names.
+        self.prefix = catalog_prefix or "hm_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
 
-    def _db(self, namespace: str) -> str:
-        return namespace
+    def database(self, namespace: str) -> str:
+        """Catalog database holding ``namespace`` of this store."""
+        return f"{self.prefix}_{namespace}"
+
+    def qualified(self, namespace: str, table: str) -> str:
+        return f"{_ident(self.database(namespace))}.{_ident(table)}"
 
     def ensure_namespace(self, namespace: str) -> None:
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_ident(namespace)} LOCATION '{self.root}/{namespace}'"
+            f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(namespace))} LOCATION '{self.root}/{namespace}'"
         )
 
     def write_version(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -48,10 +57,7 @@ class TableStore:
     def point(self, namespace: str, table: str, path: str) -> DataFrame:
         """Make ``path`` the visible version of ``namespace.table``."""
         self.ensure_namespace(namespace)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_ident(namespace)}.{_ident(table)} AS "
-            f"SELECT * FROM parquet.`{path}`"
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, table)} AS SELECT * FROM parquet.`{path}`")
         return self.read(namespace, table)
 
     def replace(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -59,10 +65,10 @@ class TableStore:
         return self.point(namespace, table, self.write_version(namespace, table, df, partition_by))
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.table(f"{_ident(namespace)}.{_ident(table)}")
+        return self.spark.table(self.qualified(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{namespace}.{table}")
+        return self.spark.catalog.tableExists(table, self.database(namespace))
 
     def current_path(self, namespace: str, table: str) -> str | None:
         if not self.exists(namespace, table):
@@ -79,7 +85,7 @@ class TableStore:
 
     def rename(self, namespace: str, old: str, new: str) -> DataFrame:
         """ALTER TABLE ... RENAME TO: the new name points at the same version."""
-        self.spark.sql(f"ALTER VIEW {_ident(namespace)}.{_ident(old)} RENAME TO {_ident(namespace)}.{_ident(new)}")
+        self.spark.sql(f"ALTER VIEW {self.qualified(namespace, old)} RENAME TO {self.qualified(namespace, new)}")
         return self.read(namespace, new)
 
     def publish_if_valid(
