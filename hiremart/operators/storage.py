@@ -68,7 +68,7 @@ class TableStore:
         return self.spark.table(self.qualified(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(namespace))
+        return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
 
     def current_path(self, namespace: str, table: str) -> str | None:
         if not self.exists(namespace, table):
