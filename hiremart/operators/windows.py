@@ -101,11 +101,90 @@ def previous_observed(df: DataFrame, keys: Sequence[str], order: str, value: str
     return df.withColumn(out, F.lag(value).over(w))
 
 
+def distinct_value_ranks(
+    df: DataFrame, group_cols: Sequence[str], value: str, descending: bool = False
+) -> DataFrame:
+    """Per group and distinct non-NULL ``value``: ``_rank`` (1 + rows ordered
+    before it), ``_dense`` (position among distinct values), ``_count`` (rows
+    holding the value) and ``_size`` (rows in the group).
+
+    Rows are first reduced to distinct (group, value) pairs, so the window
+    runs over one row per distinct value: a group holding a third of all rows
+    costs as much as its number of distinct values, not its rows.
+    """
+    values = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*group_cols, value)
+        .agg(F.count(F.lit(1)).alias("_count"))
+    )
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    w = Window.partitionBy(*group_cols).orderBy(order)
+    before = F.coalesce(F.sum("_count").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return values.select(
+        *group_cols, value, "_count",
+        (before + 1).alias("_rank"),
+        F.row_number().over(w).alias("_dense"),
+        F.sum("_count").over(Window.partitionBy(*group_cols)).alias("_size"),
+    )
+
+
+def value_ranks(
+    df: DataFrame, group_cols: Sequence[str], value: str, tiebreak: str, descending: bool = False
+) -> DataFrame:
+    """Row number (ties by ``tiebreak`` ascending), rank, dense rank, percent
+    rank and group size of ``value`` within each group, for rows with a value.
+
+    Equivalent to the ranking window functions over ``partitionBy(group)``,
+    but only rows tied on the same group and value are sorted together; NULL
+    group keys form their own group.
+    """
+    ranked = distinct_value_ranks(df, group_cols, value, descending)
+    renamed = ranked.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col(value).alias("_v"), "_rank", "_dense", "_size"
+    )
+    cond = F.col(value) == F.col("_v")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = df.filter(F.col(value).isNotNull()).join(renamed, cond)
+    within = Window.partitionBy(*group_cols, value).orderBy(F.col(tiebreak).asc())
+    pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
+        (F.col("_rank") - 1).cast("double") / (F.col("_size") - 1).cast("double")
+    )
+    return joined.withColumns(
+        {
+            "row_num": (F.col("_rank") + F.row_number().over(within) - 1).cast("int"),
+            "rnk": F.col("_rank").cast("int"),
+            "dense_rnk": F.col("_dense").cast("int"),
+            "pct_rank": pct,
+            "group_size": F.col("_size"),
+        }
+    ).drop("_v", "_rank", "_dense", "_size", *[f"_g_{g}" for g in group_cols])
+
+
+def ntile_of(row_num: Column, size: Column, n: int) -> Column:
+    """NTILE(n) bucket of a 1-based row number in a group of ``size`` rows:
+    the first ``size % n`` buckets hold one row more than the others."""
+    q = F.floor(size / F.lit(n))
+    rem = size - q * F.lit(n)
+    big = rem * (q + 1)
+    return (
+        F.when(row_num <= big, F.floor((row_num - 1) / (q + 1)) + 1)
+        .otherwise(rem + F.floor((row_num - 1 - big) / q) + 1)
+        .cast("int")
+    )
+
+
 def percentile_threshold(df: DataFrame, keys: Sequence[str], value: str, p: float, out: str = "threshold") -> DataFrame:
-    """Smallest value whose percent rank within its group is at least ``p``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    ranked = df.filter(F.col(value).isNotNull()).withColumn("_hm_pr", F.percent_rank().over(w))
-    return ranked.filter(F.col("_hm_pr") >= p).groupBy(*keys).agg(F.min(value).alias(out))
+    """Smallest value whose percent rank (ascending) within its group is at least ``p``.
+
+    A one-row group has percent rank 0 and drops out for ``p > 0``.  Computed
+    on the distinct-value table, never on a window over all rows of a group.
+    """
+    ranked = distinct_value_ranks(df, keys, value)
+    pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
+        (F.col("_rank") - 1).cast("double") / (F.col("_size") - 1).cast("double")
+    )
+    return ranked.filter(pct >= F.lit(p)).groupBy(*keys).agg(F.min(value).alias(out))
 
 
 def top_category(df: DataFrame, keys: Sequence[str], category: str, out: str = "top_value") -> DataFrame:

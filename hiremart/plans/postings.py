@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import month_start, shift, weekday_name, weekday_number
 from hiremart.functions.scalars import band, flag_int, is_true, pct_change, recode
 from hiremart.operators.aggregates import complete_grid, counts_by_value, distinct_string_list
-from hiremart.operators.windows import group_baseline
+from hiremart.operators.windows import group_baseline, value_ranks
 from hiremart.sources.tables import month_series, read_table
 
 DEFAULT_START, DEFAULT_STOP = "2023-01-01", "2025-06-01"
@@ -120,38 +120,12 @@ def salary_vs_average(fact: DataFrame) -> DataFrame:
 
 
 def salary_ranks(fact: DataFrame) -> DataFrame:
-    """Ranks of salaried postings within their role, without a role-wide window.
-
-    Postings are first reduced to distinct (role, salary) values with their
-    counts; running counts over that small table give rank, dense rank and
-    group size.  Only rows tied on the same role and salary are ordered by
-    job_id in a window, so a role holding a third of all rows is spread over
-    as many tasks as it has distinct salaries.
-    """
-    salaried = fact.filter(F.col("salary_year_avg").isNotNull()).select("job_id", "job_title_short", "salary_year_avg")
-    values = salaried.groupBy("job_title_short", "salary_year_avg").agg(F.count(F.lit(1)).alias("_n"))
-    by_role = Window.partitionBy("job_title_short").orderBy(F.col("salary_year_avg").desc())
-    ranked_values = values.select(
-        F.col("job_title_short").alias("_role"),
-        F.col("salary_year_avg").alias("_sal"),
-        (F.coalesce(F.sum("_n").over(by_role.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("_rank"),
-        F.row_number().over(by_role).alias("_dense"),
-        F.sum("_n").over(Window.partitionBy("job_title_short")).alias("_size"),
-    )
-    joined = salaried.join(
-        ranked_values,
-        F.col("job_title_short").eqNullSafe(F.col("_role")) & (F.col("salary_year_avg") == F.col("_sal")),
-    )
-    within_tie = Window.partitionBy("job_title_short", "salary_year_avg").orderBy("job_id")
-    return joined.select(
-        "job_id", "job_title_short", "salary_year_avg",
-        (F.col("_rank") + F.row_number().over(within_tie) - 1).cast("int").alias("row_num"),
-        F.col("_rank").cast("int").alias("rnk"),
-        F.col("_dense").cast("int").alias("dense_rnk"),
-        F.when(F.col("_size") <= 1, F.lit(0.0))
-        .otherwise((F.col("_rank") - 1).cast("double") / (F.col("_size") - 1).cast("double"))
-        .alias("pct_rank"),
-    )
+    """Ranks of salaried postings within their role, without a role-wide window
+    (see ``value_ranks``): a role holding a third of all rows is spread over as
+    many tasks as it has distinct salaries."""
+    salaried = fact.select("job_id", "job_title_short", "salary_year_avg")
+    ranked = value_ranks(salaried, ["job_title_short"], "salary_year_avg", "job_id", descending=True)
+    return ranked.select("job_id", "job_title_short", "salary_year_avg", "row_num", "rnk", "dense_rnk", "pct_rank")
 
 
 def running_totals(fact: DataFrame) -> DataFrame:
