@@ -20,6 +20,10 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+# On read, an unquoted empty field becomes this marker and then NULL, while a
+# quoted empty field ("") stays an empty string.  With the default marker ""
+# both would read as NULL.
+READ_NULL_MARKER = "\u0001\u0002null"
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", compression: str | None = None, mode: str = "errorifexists") -> None:
@@ -34,7 +38,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Read CSV into a declared schema; a malformed line fails the read."""
     return (
         spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "sep": sep})
+        .options(**{**CSV_OPTIONS, "sep": sep, "nullValue": READ_NULL_MARKER})
         .option("mode", "FAILFAST")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
@@ -43,7 +47,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV with a header and detected types (an extra pass over the data)."""
-    return spark.read.options(**{**CSV_OPTIONS, "sep": sep}).option("inferSchema", "true").csv(path)
+    return (
+        spark.read.options(**{**CSV_OPTIONS, "sep": sep, "nullValue": READ_NULL_MARKER})
+        .option("inferSchema", "true")
+        .option("multiLine", "true")
+        .csv(path)
+    )
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
