@@ -19,14 +19,17 @@ _T, _S = "_hm_in_target", "_hm_in_source"
 
 
 def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "table") -> None:
-    """Raise when a key column is NULL or a key occurs twice (one aggregate pass)."""
-    nulls = F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull())
-    stats = df.agg(nulls.alias("nulls"), F.count(F.lit(1)).alias("rows")).first()
-    distinct = df.select(*keys).distinct().count()
+    """Raise when a key column is NULL or a key occurs twice, in one aggregate pass."""
+    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hm_n"))
+    stats = per_key.agg(
+        F.coalesce(F.sum(F.when(any_null, F.col("_hm_n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(~any_null & (F.col("_hm_n") > 1), F.col("_hm_n") - 1)), F.lit(0)).alias("repeats"),
+    ).first()
     if stats["nulls"]:
         raise ValueError(f"{what}: {stats['nulls']} rows with a NULL key {list(keys)}")
-    if distinct != stats["rows"]:
-        raise ValueError(f"{what}: {stats['rows'] - distinct} rows repeat a key {list(keys)}")
+    if stats["repeats"]:
+        raise ValueError(f"{what}: {stats['repeats']} rows repeat a key {list(keys)}")
 
 
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -8,14 +8,14 @@ processes whatever input is present and then stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
 from hiremart.sources.tables import read_table
-from hiremart.streaming.sources import child_names, exists, stream_table
+from hiremart.streaming.sources import exists, stream_table
 
 _T, _S = "_hm_t", "_hm_s"
 
@@ -50,48 +50,54 @@ def apply_newer(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class SnapshotUpserter:
-    """``foreachBatch`` handler keeping versioned snapshots under ``root``.
-
-    Batch ``n`` reads the version of batch ``n - 1`` (or the initial state)
-    and writes version ``n``.  Spark runs batch ``n`` only after ``n - 1`` was
-    committed, and a replayed batch rewrites its own version from the same
-    input, so a restart never applies a batch twice.
+    """``foreachBatch`` handler keeping the posting state current under ``root``.
+
+    The state is one Parquet table partitioned by a hash bucket of job_id.  A
+    batch rewrites only the buckets its job ids fall into: it stages the new
+    contents of those buckets first (``staging/batch-<id>``), then overwrites
+    just those partitions of the state (dynamic partition overwrite).  Other
+    buckets are never read or rewritten, so a micro-batch costs in proportion
+    to the buckets it touches, not to the whole table.  Applying a batch is
+    idempotent (``apply_newer``), so a batch replayed after a failure between
+    the two steps gives the same state.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.state = f"{self.root}/state"
 
-    def version_path(self, batch_id: int | None) -> str:
-        return f"{self.root}/versions/initial" if batch_id is None else f"{self.root}/versions/batch-{batch_id:012d}"
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("job_id")), F.lit(self.buckets)).cast("int")
 
     def start(self, fact: DataFrame) -> None:
-        initial = self.version_path(None)
-        if not exists(self.spark, f"{initial}/_SUCCESS"):
-            fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz")).write.mode(
-                "overwrite"
-            ).parquet(initial)
-
-    def latest_path(self) -> str:
-        done = sorted(
-            n for n in child_names(self.spark, f"{self.root}/versions")
-            if n.startswith("batch-") and exists(self.spark, f"{self.root}/versions/{n}/_SUCCESS")
-        )
-        return f"{self.root}/versions/{done[-1]}" if done else self.version_path(None)
+        if not exists(self.spark, f"{self.state}/_SUCCESS"):
+            initial = fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+            initial.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.state)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.version_path(batch_id - 1) if batch_id > 0 else self.version_path(None)
-        if batch_id > 0 and not exists(self.spark, f"{previous}/_SUCCESS"):
-            previous = self.latest_path()
-        state = self.spark.read.parquet(previous)
-        apply_newer(state, batch).write.mode("overwrite").parquet(self.version_path(batch_id))
+        batch = batch.withColumn("bucket", self.bucket())
+        touched = batch.select("bucket").distinct()
+        current = self.spark.read.parquet(self.state).join(F.broadcast(touched), "bucket", "left_semi")
+        staged = f"{self.root}/staging/batch-{batch_id:012d}"
+        new_rows = apply_newer(current.drop("bucket"), batch.drop("bucket")).withColumn("bucket", self.bucket())
+        new_rows.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+        (
+            self.spark.read.parquet(staged)
+            .select(*FACT_COLUMNS, "extracted_at", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.state)
+        )
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path())
+        return self.spark.read.parquet(self.state)
 
 
-def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str) -> DataFrame:
-    upserter = SnapshotUpserter(spark, root)
+def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str, buckets: int = 64) -> DataFrame:
+    upserter = SnapshotUpserter(spark, root, buckets)
     upserter.start(fact)
     q = (
         stream.writeStream.foreachBatch(upserter)
