@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,21 @@ class TableStore:
         """Full refresh: write a new version and switch readers to it."""
         return self.point(namespace, table, self.write_version(namespace, table, df, partition_by))
 
+    def replace_all(
+        self, tables: Mapping[tuple[str, str], DataFrame], parallel: int = 4
+    ) -> dict[tuple[str, str], DataFrame]:
+        """Full refresh of several independent tables.
+
+        The writes are submitted as concurrent Spark jobs (small tables leave
+        most executors idle when written one by one); each table's view is
+        switched only after every write has finished, in order, from this
+        thread.
+        """
+        items = list(tables.items())
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            paths = list(pool.map(lambda kv: self.write_version(kv[0][0], kv[0][1], kv[1]), items))
+        return {key: self.point(key[0], key[1], path) for (key, _), path in zip(items, paths)}
+
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(namespace, table))
 

@@ -9,6 +9,7 @@ checkpointed numbering, so their job ids agree.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def flat_to_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     store = TableStore(spark, out or new_run_dir(spark, "flat_to_star"))
     flat = store.replace("landing", "job_postings_flat", read_table(spark, base, "job_postings_flat"))
     built = flat_star(flat)
-    written = {name: store.replace("star", name, df) for name, df in built.items()}
+    written = {key[1]: df for key, df in store.replace_all({("star", n): df for n, df in built.items()}).items()}
     audit = Q.join_audit(
         {
             "fact": written["job_postings_fact"],
@@ -135,7 +136,8 @@ def star_warehouse_load(spark: SparkSession, base: str, out: str | None = None)
     """Load the four star tables with declared schemas (unnamed skills dropped),
     write them, record orphan counts, and report loaded rows per table."""
     store = TableStore(spark, out or new_run_dir(spark, "star_warehouse_load"))
-    written = {name: store.replace("warehouse", name, df) for name, df in load_declared_star(spark, base).items()}
+    declared = load_declared_star(spark, base)
+    written = {key[1]: df for key, df in store.replace_all({("warehouse", n): df for n, df in declared.items()}).items()}
     loaded = Star(written["job_postings_fact"], written["company_dim"], written["skills_dim"], written["skills_job_dim"])
     from hiremart.plans.checks import star_orphans
 
@@ -175,9 +177,14 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
     star_warehouse_load(spark, base, out=f"{root}/star")
     star = load_star(spark, base)
     fact = star.fact
-    titles = M.title_dimension_of(fact)
-    titles = store.replace("company_mart", "title_dimensions", titles)
-    locations = store.replace("company_mart", "location_dimension", M.location_dimension_of(fact))
+    dims = store.replace_all(
+        {
+            ("company_mart", "title_dimensions"): M.title_dimension_of(fact),
+            ("company_mart", "location_dimension"): M.location_dimension_of(fact),
+        }
+    )
+    titles = dims[("company_mart", "title_dimensions")]
+    locations = dims[("company_mart", "location_dimension")]
     short = titles.filter(F.col("kind") == "job_title_short").select("title", "title_id")
     marts = {
         "flat_posting_mart": ("flat_mart", lambda: M.flat_mart(star)),
@@ -188,8 +195,8 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
         "company_hiring_monthly": ("company_mart", lambda: M.company_hiring_of(fact, short)),
     }
     written = {"title_dimensions": titles, "location_dimension": locations}
-    for name, (namespace, build) in marts.items():
-        written[name] = store.replace(namespace, name, build())
+    built = store.replace_all({(namespace, name): build() for name, (namespace, build) in marts.items()})
+    written.update({key[1]: df for key, df in built.items()})
     pipeline = P.PriorityPipeline(spark, base, f"{root}/priority_mart")
     pipeline.seed_config()
     written["priority_snapshot_load"] = store.replace("priority_mart", "priority_snapshot_load", pipeline.initial_load(P.DEFAULT_AS_OF1))
@@ -197,8 +204,8 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
     written["priority_config_refresh"] = store.replace(
         "priority_mart", "priority_config_refresh", pipeline.refresh(P.DEFAULT_AS_OF2, delete_missing=True)
     )
-    for name, df in written.items():
-        _check_grain(df, MART_GRAINS[name], name)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda kv: _check_grain(kv[1], MART_GRAINS[kv[0]], kv[0]), written.items()))
     order = list(MART_GRAINS)
     return Q.row_count_report({name: written[name] for name in order})
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.operators.sizing import bucket_count
 from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
@@ -63,6 +64,8 @@ class SnapshotUpserter:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        # ``buckets`` only applies when the state is first created; later runs
+        # read the count back from the existing state.
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -72,9 +75,18 @@ class SnapshotUpserter:
         return F.pmod(F.xxhash64(F.col("job_id")), F.lit(self.buckets)).cast("int")
 
     def start(self, fact: DataFrame) -> None:
-        if not exists(self.spark, f"{self.state}/_SUCCESS"):
-            initial = fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
-            initial.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.state)
+        if exists(self.spark, f"{self.state}/_SUCCESS"):
+            self.buckets = int(self.spark.read.parquet(f"{self.root}/buckets").first()[0])
+            return
+        initial = fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.root}/buckets")
+        (
+            initial.withColumn("bucket", self.bucket())
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(self.state)
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", self.bucket())
@@ -82,6 +94,7 @@ class SnapshotUpserter:
         current = self.spark.read.parquet(self.state).join(F.broadcast(touched), "bucket", "left_semi")
         staged = f"{self.root}/staging/batch-{batch_id:012d}"
         new_rows = apply_newer(current.drop("bucket"), batch.drop("bucket")).withColumn("bucket", self.bucket())
+        new_rows = new_rows.repartition("bucket")  # one file per rewritten bucket
         new_rows.write.mode("overwrite").partitionBy("bucket").parquet(staged)
         (
             self.spark.read.parquet(staged)
@@ -96,8 +109,10 @@ class SnapshotUpserter:
         return self.spark.read.parquet(self.state)
 
 
-def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str, buckets: int = 64) -> DataFrame:
-    upserter = SnapshotUpserter(spark, root, buckets)
+def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
+    """Apply the stream to the state under ``root`` (created from ``fact`` on the
+    first run, with buckets of about 256 MB unless ``buckets`` is given)."""
+    upserter = SnapshotUpserter(spark, root, buckets or bucket_count(fact))
     upserter.start(fact)
     q = (
         stream.writeStream.foreachBatch(upserter)
