@@ -1,16 +1,19 @@
 """Writing tables: full refresh, versioned publishing, staging, snapshots.
 
 A ``TableStore`` keeps each table as immutable Parquet versions under one
-root folder and exposes the current version as a catalog view
-``<namespace>.<table>``.  A rewrite goes to a new version folder and the view
-is repointed only after the write (and any validation) succeeded, so readers
-never see a half-written table and a failed load leaves the previous version
-readable.  Old versions stay in place; nothing is deleted.
+root folder and exposes the current version as a catalog view.  A rewrite
+goes to a new, time-ordered version folder; only after the write (and any
+validation) succeeded is the version marked published (an empty
+``_PUBLISHED`` file) and the view repointed.  Readers never see a
+half-written table, a failed load leaves the previous version readable, and
+a new session finds the newest published version from the markers alone.
+Old versions stay in place; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
@@ -18,6 +21,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.fs import child_names, exists, touch
+from hiremart.fs import rename as rename_path
+
+PUBLISHED = "_PUBLISHED"
+
 
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -48,7 +56,7 @@ class TableStore:
 
     def write_version(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new, not yet visible version; return its path."""
-        path = f"{self.root}/{namespace}/{table}/v-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{namespace}/{table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -56,7 +64,11 @@ class TableStore:
         return path
 
     def point(self, namespace: str, table: str, path: str) -> DataFrame:
-        """Make ``path`` the visible version of ``namespace.table``."""
+        """Publish ``path`` and make it the visible version of ``namespace.table``."""
+        touch(self.spark, f"{path}/{PUBLISHED}")
+        return self._view(namespace, table, path)
+
+    def _view(self, namespace: str, table: str, path: str) -> DataFrame:
         self.ensure_namespace(namespace)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, table)} AS SELECT * FROM parquet.`{path}`")
         return self.read(namespace, table)
@@ -80,17 +92,27 @@ class TableStore:
             paths = list(pool.map(lambda kv: self.write_version(kv[0][0], kv[0][1], kv[1]), items))
         return {key: self.point(key[0], key[1], path) for (key, _), path in zip(items, paths)}
 
+    def latest_published(self, namespace: str, table: str) -> str | None:
+        """Newest version folder carrying the published marker, if any."""
+        folder = f"{self.root}/{namespace}/{table}"
+        versions = sorted(n for n in child_names(self.spark, folder) if n.startswith("v-"))
+        for name in reversed(versions):
+            if exists(self.spark, f"{folder}/{name}/{PUBLISHED}"):
+                return f"{folder}/{name}"
+        return None
+
     def read(self, namespace: str, table: str) -> DataFrame:
+        if not self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}"):
+            path = self.latest_published(namespace, table)
+            if path is None:
+                raise ValueError(f"no published version of {namespace}.{table} under {self.root}")
+            self._view(namespace, table, path)
         return self.spark.table(self.qualified(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
-
-    def current_path(self, namespace: str, table: str) -> str | None:
-        if not self.exists(namespace, table):
-            return None
-        files = self.read(namespace, table).inputFiles()
-        return files[0].rsplit("/", 1)[0] if files else None
+        if self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}"):
+            return True
+        return self.latest_published(namespace, table) is not None
 
     def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
         """INSERT: the next version holds the current rows plus ``df``."""
@@ -100,9 +122,14 @@ class TableStore:
         return self.replace(namespace, table, df)
 
     def rename(self, namespace: str, old: str, new: str) -> DataFrame:
-        """ALTER TABLE ... RENAME TO: the new name points at the same version."""
-        self.spark.sql(f"ALTER VIEW {self.qualified(namespace, old)} RENAME TO {self.qualified(namespace, new)}")
-        return self.read(namespace, new)
+        """ALTER TABLE ... RENAME TO: the table's folder is renamed (no data is
+        copied) and the view follows it."""
+        rename_path(self.spark, f"{self.root}/{namespace}/{old}", f"{self.root}/{namespace}/{new}")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(namespace, old)}")
+        path = self.latest_published(namespace, new)
+        if path is None:
+            raise ValueError(f"{namespace}.{old} had no published version")
+        return self._view(namespace, new, path)
 
     def publish_if_valid(
         self,

@@ -16,7 +16,8 @@ from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
 from hiremart.sources.tables import read_table
-from hiremart.streaming.sources import exists, stream_table
+from hiremart.fs import exists
+from hiremart.streaming.sources import stream_table
 
 _T, _S = "_hm_t", "_hm_s"
 

@@ -1,37 +1,15 @@
-"""Streaming readers for warehouse tables and small file-system helpers."""
+"""Streaming readers for warehouse tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hiremart.fs import is_directory
 from hiremart.sources.schemas import TABLES
 from hiremart.sources.tables import table_path
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def stream_table(
     spark: SparkSession, base: str, name: str, schema: T.StructType | None = None, max_files: int | None = None
 ) -> DataFrame:

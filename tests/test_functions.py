@@ -171,3 +171,32 @@ def test_extend_dimension_keeps_ids(spark):
     more = spark.createDataFrame([("c",), ("a",), (None,), ("aa",)], "name string")
     ext = sorted(map(tuple, extend_dimension(first, more, ["name"], "id").collect()))
     assert ext == [(1, "a"), (2, "b"), (3, "aa"), (4, "c")]
+
+
+def test_table_store_survives_a_new_session_view_loss(spark, tmp_path):
+    """A store on the same root finds the newest published version even when
+    its catalog views are gone, and ignores unpublished candidates."""
+    from hiremart.operators.storage import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace("w", "t", spark.createDataFrame([(1,)], "x int"))
+    store.replace("w", "t", spark.createDataFrame([(2,)], "x int"))
+    store.write_version("w", "t", spark.createDataFrame([(3,)], "x int"))  # written, never published
+    spark.sql(f"DROP VIEW IF EXISTS {store.qualified('w', 't')}")
+    assert [r[0] for r in TableStore(spark, str(tmp_path)).read("w", "t").collect()] == [2]
+    renamed = store.rename("w", "t", "t2")
+    assert [r[0] for r in renamed.collect()] == [2]
+    assert not store.exists("w", "t")
+
+
+def test_line_operators(spark):
+    from hiremart.operators.lines import frequency_table, number_lines, replace_matches
+
+    # Documents made up for the test.
+    docs = spark.createDataFrame([(1, "a b\nERROR x\n"), (2, "solo")], "doc_id bigint, text string")
+    lines = number_lines(docs, "doc_id", "text")
+    assert sorted(map(tuple, lines.collect())) == [(1, 1, "a b"), (1, 2, "ERROR x"), (1, 3, ""), (2, 1, "solo")]
+    first = replace_matches(lines, "[a-z]", "#", first_only=True)
+    assert sorted(r["line"] for r in first.collect()) == sorted(["", "#olo", "# b", "ERROR #"])
+    freq = frequency_table(lines, ["source"])
+    assert [tuple(r) for r in freq.collect()] == [(1, 3), (2, 1)]
