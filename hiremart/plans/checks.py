@@ -131,7 +131,7 @@ def flat_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_lines(read_table(spark, base, "job_postings_flat"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 ORPHAN_REPORT_SQL = """
 SELECT 'job_postings_fact.company_id' AS relation, COUNT(*) AS orphan_count FROM job_postings_fact f

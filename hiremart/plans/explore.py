@@ -296,9 +296,9 @@ def senior_title_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def mid_salary_q1_postings(
     spark: SparkSession, base: str, lo: float = 100000, hi: float = 150000,
-    start: str = "2023-01-01", stop: str = "2023-03-31",
+    start: str = "2024-01-01", stop: str = "2024-03-31",
 ) -> DataFrame:
-    """Postings paid 100k-150k and posted in the first quarter of 2023."""
+    """Postings paid 100k-150k and posted in the first quarter of 2024."""
     return between_postings(_fact(spark, base), lo, hi, start, stop)
 
 
@@ -338,7 +338,7 @@ def priority_snapshot_history(
     return store.replace("history", "priority_snapshots", snapshot_history(history, second, as_of2[:10]))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 CLEAN_POSTINGS_SQL = """
 SELECT * FROM (
@@ -450,7 +450,7 @@ FROM job_postings_fact GROUP BY job_title_short
 MID_SALARY_Q1_POSTINGS_SQL = """
 SELECT job_id, job_title, salary_year_avg, job_posted_date FROM job_postings_fact
 WHERE salary_year_avg BETWEEN 100000 AND 150000
-  AND job_posted_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-03-31 00:00:00'
+  AND job_posted_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'
 """
 
 MONTHLY_LAG_LEAD_COUNTS_SQL = """

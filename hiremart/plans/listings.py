@@ -70,7 +70,7 @@ def listing_skills_summary(spark: SparkSession, base: str, as_of: str = DEFAULT_
     return skills_summary(cleaned_listings(read_table(spark, base, "salary_listings"), as_of))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 CLEAN_LISTING_ROWS_SQL = """
 SELECT DISTINCT * FROM salary_listings

@@ -107,7 +107,7 @@ def log_rows_loaded(spark: SparkSession, base: str) -> DataFrame:
     return rows_loaded(_logs(spark, base))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _PARSED = r"""
 WITH l AS (

@@ -295,7 +295,7 @@ def monthly_trends_mart(spark: SparkSession, base: str, out: str | None = None)
     return store.replace("marts", "monthly_trends_mart", monthly_trends_of(read_table(spark, base, "job_postings_fact")))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _MONTH = "CAST(date_trunc('month', f.job_posted_date) AS DATE)"
 _POSTING_COLS = ", ".join(f"f.{c}" for c in POSTING_COLUMNS)

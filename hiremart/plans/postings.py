@@ -1,6 +1,6 @@
 """Analyses over the posting fact: time series, bands, ranks and company views.
 
-Aggregations run before windows wherever the contract allows, so windows see
+Aggregations run before windows wherever the semantics allow, so windows see
 one row per month or per distinct value instead of one per posting.
 """
 
@@ -363,7 +363,7 @@ def company_role_overlap(spark: SparkSession, base: str, a: str = "Data Engineer
     return role_overlap(_fact(spark, base), a, b)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _MONTH = "CAST(date_trunc('month', job_posted_date) AS DATE)"
 

@@ -146,7 +146,7 @@ def priority_jobs_refresh_run(
     return role_summary(final)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _CHANGED_CFG = """
 cfg2 AS (

@@ -231,7 +231,7 @@ def skill_demand_count_update(spark: SparkSession, base: str) -> DataFrame:
     return skill_demand_counts(read_table(spark, base, "skills_dim"), read_table(spark, base, "skills_job_dim"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _SKILL_JOIN = """
 FROM skills_job_dim b

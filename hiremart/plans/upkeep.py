@@ -195,7 +195,7 @@ def postings_csv_export(spark: SparkSession, base: str, out: str | None = None)
     return read_csv_typed(spark, path, JOB_POSTINGS_FACT)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _FACT_COLS = ", ".join(JOB_POSTINGS_FACT.fieldNames())
 

@@ -210,7 +210,7 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
     return Q.row_count_report({name: written[name] for name in order})
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 _TOKENS = """list_filter(list_transform(string_split(translate(job_skills, '[]''', ''), ','), lambda x: trim(x)), lambda x: x <> '')"""
 

@@ -175,7 +175,7 @@ def stream_log_monitor(spark: SparkSession, base: str, out: str | None = None) -
     return error_counts_stream(stream_table(spark, base, "pipeline_logs"), root)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# --------------------------- SQL definitions (DuckDB dialect), used in tests
 
 STREAM_POSTING_INGEST_SQL = "SELECT * FROM posting_updates"
 

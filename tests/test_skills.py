@@ -39,7 +39,6 @@ def test_small_thresholds_give_rows(spark, sf001):
 
 def test_approx_median_rank_error(spark, sf001):
     """The approximate median sits within 1% of the group size of the middle rank."""
-    import duckdb  # noqa: F401  (oracle engine)
     from tests.conftest import duck
 
     got = {r["skills"]: (r["posting_count"], r["approx_median"]) for r in skills.approx_skill_median_pay(spark, sf001).collect()}

@@ -48,7 +48,9 @@ def test_flat_fact_numbering(spark, scale):
     cols = ", ".join(POSTING_COLUMNS)
     expected = con.execute(f"SELECT {cols} FROM job_postings_flat").fetchall()
     got = [tuple(r[c] for c in POSTING_COLUMNS) for r in rows]
-    key = lambda t: tuple((x is None, str(x)) for x in t)
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
