@@ -135,30 +135,45 @@ def value_ranks(
     rank and group size of ``value`` within each group, for rows with a value.
 
     Equivalent to the ranking window functions over ``partitionBy(group)``,
-    but only rows tied on the same group and value are sorted together; NULL
-    group keys form their own group.
+    with no window over raw rows: every row gets a global position in
+    (group, value, tiebreak) order from the distributed numbering (range
+    partitions split even a single hot group or tie), and the per-value first
+    positions, reduced to one row per distinct value, give the group start,
+    rank and dense rank.  NULL group keys form their own group.
     """
-    ranked = distinct_value_ranks(df, group_cols, value, descending)
-    renamed = ranked.select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col(value).alias("_v"), "_rank", "_dense", "_size"
+    from hiremart.operators.numbering import number_rows
+
+    rows = df.filter(F.col(value).isNotNull())
+    vorder = F.col(value).desc() if descending else F.col(value).asc()
+    order = [F.col(g).asc_nulls_first() for g in group_cols] + [vorder, F.col(tiebreak).asc()]
+    numbered = number_rows(rows, order, "_gid")
+    per_value = numbered.groupBy(*group_cols, value).agg(
+        F.min("_gid").alias("_vfirst"), F.count(F.lit(1)).alias("_count")
+    )
+    in_group = Window.partitionBy(*group_cols)
+    values = per_value.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols],
+        F.col(value).alias("_v"),
+        "_vfirst",
+        F.min("_vfirst").over(in_group).alias("_start"),
+        F.sum("_count").over(in_group).alias("_size"),
+        F.row_number().over(in_group.orderBy(vorder)).alias("_dense"),
     )
     cond = F.col(value) == F.col("_v")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    joined = df.filter(F.col(value).isNotNull()).join(renamed, cond)
-    within = Window.partitionBy(*group_cols, value).orderBy(F.col(tiebreak).asc())
-    pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
-        (F.col("_rank") - 1).cast("double") / (F.col("_size") - 1).cast("double")
-    )
+    joined = numbered.join(values, cond)
+    rank = F.col("_vfirst") - F.col("_start") + 1
+    pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise((rank - 1).cast("double") / (F.col("_size") - 1).cast("double"))
     return joined.withColumns(
         {
-            "row_num": (F.col("_rank") + F.row_number().over(within) - 1).cast("int"),
-            "rnk": F.col("_rank").cast("int"),
+            "row_num": (F.col("_gid") - F.col("_start") + 1).cast("int"),
+            "rnk": rank.cast("int"),
             "dense_rnk": F.col("_dense").cast("int"),
             "pct_rank": pct,
             "group_size": F.col("_size"),
         }
-    ).drop("_v", "_rank", "_dense", "_size", *[f"_g_{g}" for g in group_cols])
+    ).drop("_gid", "_v", "_vfirst", "_start", "_size", "_dense", *[f"_g_{g}" for g in group_cols])
 
 
 def ntile_of(row_num: Column, size: Column, n: int) -> Column:

@@ -200,3 +200,28 @@ def test_line_operators(spark):
     assert sorted(r["line"] for r in first.collect()) == sorted(["", "#olo", "# b", "ERROR #"])
     freq = frequency_table(lines, ["source"])
     assert [tuple(r) for r in freq.collect()] == [(1, 3), (2, 1)]
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_value_ranks_equal_window_functions(spark, descending):
+    """Distributed ranks equal the window functions, with one hot tie group
+    spread over many partitions and a NULL group."""
+    from pyspark.sql import Window
+
+    from hiremart.operators.windows import value_ranks
+
+    rows = [(i, "hot", 100.0) for i in range(300)] + [(1000 + i, "hot", float(i % 7)) for i in range(50)]
+    rows += [(2000 + i, None, float(i % 3)) for i in range(10)] + [(3000, "one", 5.0), (3001, "nulls", None)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v double").repartition(13)
+    got = value_ranks(df, ["g"], "v", "id", descending).select("id", "row_num", "rnk", "dense_rnk", "pct_rank", "group_size")
+    order = F.col("v").desc() if descending else F.col("v").asc()
+    w = Window.partitionBy("g").orderBy(order)
+    expected = df.filter(F.col("v").isNotNull()).select(
+        "id",
+        F.row_number().over(Window.partitionBy("g").orderBy(order, F.col("id"))).alias("row_num"),
+        F.rank().over(w).alias("rnk"),
+        F.dense_rank().over(w).alias("dense_rnk"),
+        F.percent_rank().over(w).alias("pct_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_size"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
