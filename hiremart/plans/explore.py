@@ -208,12 +208,19 @@ def monthly_lag_lead(fact: DataFrame) -> DataFrame:
 
 def pipeline_runs(lines: DataFrame) -> DataFrame:
     """Durations from 'Pipeline finished in Xs' messages: the last space-separated
-    field of the message, without its unit, summed and maxed per log file."""
-    done = parse_log_lines(lines).filter(F.col("message").rlike(DURATION_MESSAGE))
-    fields = line_fields(done.withColumn("line", F.col("message")), " ", [-1], ["_last"])
-    secs = F.regexp_replace(F.col("_last"), "s$", "").cast("double")
-    return fields.groupBy("log_file").agg(
-        F.count(F.lit(1)).alias("runs"), F.sum(secs).alias("total_seconds"), F.max(secs).alias("max_seconds")
+    field of the message, without its unit, summed and maxed per log file.
+
+    Non-matching lines get a NULL duration and files without runs are dropped
+    after the aggregate (a filter on the parsed message would be pushed below
+    the parse and run it twice)."""
+    parsed = parse_log_lines(lines).select("log_file", F.col("message").alias("line"))
+    last = line_fields(parsed, " ", [-1], ["_last"])
+    secs = F.when(F.col("line").rlike(DURATION_MESSAGE), F.regexp_replace(F.col("_last"), "s$", "").cast("double"))
+    return (
+        last.select("log_file", secs.alias("secs"))
+        .groupBy("log_file")
+        .agg(F.count("secs").alias("runs"), F.sum("secs").alias("total_seconds"), F.max("secs").alias("max_seconds"))
+        .filter(F.col("runs") > 0)
     )
 
 

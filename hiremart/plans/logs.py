@@ -25,37 +25,67 @@ def _logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Add ``ts`` (TIMESTAMP_NTZ), ``level`` and ``message``; NULL where a line does not parse."""
-    line = F.regexp_replace(F.col("line"), "\r$", "")
-    bracket = line.rlike(BRACKET_LINE)
-    is_json = F.col("log_file").endswith(".jsonl")
-    js = F.from_json(line, JSON_FIELDS)
-    stamp = F.when(bracket, F.regexp_extract(line, BRACKET_LINE, 1)).when(is_json, js["timestamp"])
-    level = F.when(bracket, F.regexp_extract(line, BRACKET_LINE, 2)).when(is_json, js["level"])
-    message = F.when(bracket, F.regexp_extract(line, BRACKET_LINE, 3)).when(is_json, js["message"])
-    level = F.upper(level)
+    """Add ``ts`` (TIMESTAMP_NTZ), ``level`` and ``message``; NULL where a line does not parse.
+
+    Each line is matched once: a bracket line's three parts come from one
+    regex replacement joined by a separator and split on it, and JSON is
+    parsed only for lines of ``.jsonl`` files, once, into a struct.
+    """
+    sep = "\u0001"
+    cleaned = lines.withColumn("_hm_line", F.regexp_replace(F.col("line"), "\r$", ""))
+    bracket = F.col("_hm_line").rlike(BRACKET_LINE)
+    staged = cleaned.withColumns(
+        {
+            "_hm_parts": F.when(
+                bracket, F.split(F.regexp_replace("_hm_line", BRACKET_LINE, f"$1{sep}$2{sep}$3"), sep, 3)
+            ),
+            "_hm_json": F.when(
+                ~bracket & F.col("log_file").endswith(".jsonl"), F.from_json(F.col("_hm_line"), JSON_FIELDS)
+            ),
+        }
+    )
+    parts, js = F.col("_hm_parts"), F.col("_hm_json")
+    stamp = F.coalesce(parts.getItem(0), js["timestamp"])
+    level = F.upper(F.coalesce(parts.getItem(1), js["level"]))
     level = F.when(level == F.lit("WARNING"), F.lit("WARN")).otherwise(level)
+    message = F.when(parts.isNotNull(), parts.getItem(2)).otherwise(js["message"])
     ts = F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
-    return lines.withColumns({"ts": ts, "level": level, "message": message})
+    return staged.withColumns({"ts": ts, "level": level, "message": message}).drop("_hm_line", "_hm_parts", "_hm_json")
+
 
+# The reports below count only parsed rows per group and drop groups whose
+# count is zero.  A filter on a parsed field (even on a grouping key) would be
+# pushed below the parsing projection and parse every line twice; a filter on
+# an aggregate result stays above the aggregate.
 
 def level_counts(lines: DataFrame) -> DataFrame:
-    parsed = parse_log_lines(lines).filter(F.col("level").isNotNull())
-    return parsed.groupBy("level").agg(F.count(F.lit(1)).alias("line_count")).orderBy(
-        F.col("line_count").desc(), F.col("level").asc()
+    parsed = parse_log_lines(lines)
+    return (
+        parsed.groupBy("level")
+        .agg(F.count(F.col("level")).alias("line_count"))
+        .filter(F.col("line_count") > 0)
+        .orderBy(F.col("line_count").desc(), F.col("level").asc())
     )
 
 
 def errors_per_day(lines: DataFrame) -> DataFrame:
-    parsed = parse_log_lines(lines).filter((F.col("level") == F.lit("ERROR")) & F.col("ts").isNotNull())
-    return parsed.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("error_count"))
+    days = parse_log_lines(lines).select(F.when(F.col("level") == F.lit("ERROR"), F.to_date("ts")).alias("day"))
+    return (
+        days.groupBy("day")
+        .agg(F.count(F.col("day")).alias("error_count"))
+        .filter(F.col("error_count") > 0)
+    )
 
 
 def rows_loaded(lines: DataFrame) -> DataFrame:
-    parsed = parse_log_lines(lines).filter(F.col("message").rlike(LOAD_MESSAGE))
-    return parsed.groupBy(F.regexp_extract("message", LOAD_MESSAGE, 2).alias("table_name")).agg(
-        F.count(F.lit(1)).alias("load_count"),
-        F.sum(F.regexp_extract("message", LOAD_MESSAGE, 1).cast("long")).alias("rows_loaded"),
+    loads = parse_log_lines(lines).select(
+        F.when(F.col("message").rlike(LOAD_MESSAGE), F.regexp_extract("message", LOAD_MESSAGE, 2)).alias("table_name"),
+        F.when(F.col("message").rlike(LOAD_MESSAGE), F.regexp_extract("message", LOAD_MESSAGE, 1).cast("long")).alias("n"),
+    )
+    return (
+        loads.groupBy("table_name")
+        .agg(F.count(F.col("table_name")).alias("load_count"), F.sum("n").alias("rows_loaded"))
+        .filter(F.col("load_count") > 0)
     )
 
 
