@@ -15,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# White space as a regex's \s matches it: space, tab, newline, vertical tab,
+# form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
 
 def number_lines(docs: DataFrame, source: str, text: str, out_source: str = "source") -> DataFrame:
     """Split each document's text on newlines into ``(source, line_no, line)``.
@@ -105,9 +109,9 @@ def clean_lines(lines: DataFrame, drop_blank: bool = True, strip_cr: bool = True
     """Remove carriage returns and surrounding white space; drop blank lines."""
     c = F.col("line")
     if strip_cr:
-        c = F.regexp_replace(c, "\r", "")
+        c = F.translate(c, "\r", "")
     if strip_space:
-        c = F.regexp_replace(c, r"^\s+|\s+$", "")
+        c = F.btrim(c, F.lit(WHITESPACE))
     out = lines.withColumn("line", c)
     return out.filter(F.col("line") != F.lit("")) if drop_blank else out
 

@@ -32,7 +32,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     parsed only for lines of ``.jsonl`` files, once, into a struct.
     """
     sep = "\u0001"
-    cleaned = lines.withColumn("_hm_line", F.regexp_replace(F.col("line"), "\r$", ""))
+    raw = F.col("line")
+    cleaned = lines.withColumn(
+        "_hm_line", F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw)
+    )
     bracket = F.col("_hm_line").rlike(BRACKET_LINE)
     staged = cleaned.withColumns(
         {
