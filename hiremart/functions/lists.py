@@ -18,7 +18,9 @@ def bracket_list_tokens(col: Column | str) -> Column:
     characters, double quotes included, are kept; case is kept.  A NULL list
     gives NULL (which ``explode`` turns into no rows).
     """
-    stripped = F.translate(_c(col), "[]'", "")
+    stripped = _c(col)
+    for ch in ("[", "]", "'"):
+        stripped = F.replace(stripped, F.lit(ch), F.lit(""))
     parts = F.split(stripped, ",", -1)
     trimmed = F.transform(parts, lambda t: F.trim(t))
     return F.filter(trimmed, lambda t: t != F.lit(""))

@@ -109,7 +109,7 @@ def clean_lines(lines: DataFrame, drop_blank: bool = True, strip_cr: bool = True
     """Remove carriage returns and surrounding white space; drop blank lines."""
     c = F.col("line")
     if strip_cr:
-        c = F.translate(c, "\r", "")
+        c = F.replace(c, F.lit("\r"), F.lit(""))
     if strip_space:
         c = F.btrim(c, F.lit(WHITESPACE))
     out = lines.withColumn("line", c)
