@@ -177,14 +177,17 @@ def publish_postings_if_valid(spark: SparkSession, base: str, out: str | None =
     previous = store.replace("warehouse", "job_postings_fact", fact)
     candidate = latest_postings(fact, updates)
 
-    path = store.write_version("warehouse", "job_postings_fact", candidate)
-    written = spark.read.parquet(path)
-    report = publication_checks(written, previous)
-    if report.first()["published"]:
-        store.point("warehouse", "job_postings_fact", path)
-    else:
+    outcome: dict[str, DataFrame] = {}
+
+    def validate(written: DataFrame) -> bool:
+        row = publication_checks(written, previous).first()
+        outcome["report"] = spark.createDataFrame([row], "published boolean, candidate_rows bigint, violations bigint")
+        return bool(row["published"])
+
+    published, _ = store.publish_if_valid("warehouse", "job_postings_fact", candidate, validate)
+    if not published:
         log.warning("candidate postings failed validation; previous version stays visible")
-    return report
+    return outcome["report"]
 
 
 def postings_csv_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
