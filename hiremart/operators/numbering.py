@@ -4,8 +4,8 @@
 task.  Here rows are range-partitioned on the sort key, sorted within each
 partition and given their position there; the partition sizes (one row per
 partition) give running offsets, which are broadcast back.  The ranged data
-is checkpointed first so partition contents cannot change between the count
-and the numbering.
+is written once (Parquet, in the shared folder) so positions cannot change
+between the count and the numbering.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremart.session import shared_root, shuffle_partitions
+from hiremart.operators.storage import stage
+from hiremart.session import new_run_dir, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -40,15 +41,17 @@ def number_rows(
     key over several partitions.
     """
     spark = df.sparkSession
-    shared_root(spark)  # make sure a checkpoint folder exists
     n = partitions or shuffle_partitions(spark)
     keys = _order(order)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_hm_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    # Materialize once as Parquet in the shared folder: the stored positions
+    # cannot change between the size count and the numbering, and lineage is
+    # cut.  (Row-wise RDD checkpoints are much slower for wide string rows.)
+    ranged = stage(ranged, new_run_dir(spark, "numbering"))
     ranged = ranged.withColumn("_hm_part", F.shiftright("_hm_mid", _ROW_BITS)).withColumn(
         "_hm_row", F.col("_hm_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
