@@ -23,3 +23,15 @@ def clean_table(df: DataFrame) -> DataFrame:
 def trim_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Trim spaces at both ends of the given string columns."""
     return df.withColumns({c: F.trim(F.col(c)) for c in cols})
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast columns to the given SQL types.
+
+    By default a value that does not convert becomes NULL (``try_cast``), so a
+    stray 'N/A' in a numeric text column does not fail the whole job; with
+    ``strict`` the cast raises instead.
+    """
+    return df.withColumns(
+        {c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()}
+    )

@@ -225,3 +225,16 @@ def test_value_ranks_equal_window_functions(spark, descending):
         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_size"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_cast_columns_safe_and_strict(spark):
+    from pyspark.errors import PySparkException
+
+    from hiremart.operators.cleaning import cast_columns
+
+    df = spark.createDataFrame([("12", "2024-02-29", "true"), ("N/A", "not a date", "maybe")], "a string, d string, b string")
+    out = cast_columns(df, {"a": "int", "d": "date", "b": "boolean"}).collect()
+    assert tuple(out[0]) == (12, dt.date(2024, 2, 29), True)
+    assert tuple(out[1]) == (None, None, None)
+    with pytest.raises(PySparkException):
+        cast_columns(df, {"a": "int"}, strict=True).collect()
