@@ -16,17 +16,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes, no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) if isinstance(size, int) else int(size.toString())
-
-
-def bucket_count(df: DataFrame, target_bytes: int = 256 << 20, lo: int = 16, hi: int = 16384) -> int:
-    """A power-of-two bucket count giving buckets of about ``target_bytes``."""
-    want = max(lo, min(hi, -(-estimated_bytes(df) // target_bytes)))
-    n = lo
-    while n < want:
-        n *= 2
-    return n

@@ -7,6 +7,8 @@ move aggregated rows instead of raw pairs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -282,7 +284,7 @@ def work_type_mart(spark: SparkSession, base: str, role: str = "Data Engineer",
         fact.filter(F.col("job_title_short") == F.lit(role)).select(
             "job_posted_date", "job_work_from_home", "salary_year_avg"
         ),
-        f"{run}/staging/role_postings",
+        f"{run}/staging/role_postings-{uuid.uuid4().hex[:12]}",
     )
     store = TableStore(spark, run)
     return store.replace("marts", "work_type_mart", work_type_of(staged))

@@ -8,6 +8,8 @@ tracks ``priority_lvl``, so re-running a refresh changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ class PriorityPipeline:
     def _staged_source(self, as_of: str, tag: str) -> DataFrame:
         cfg = self.store.read("priority", "priority_roles")
         rows = snapshot_rows(self.fact, self.company, cfg, as_of)
-        return stage(rows, f"{self.root}/staging/{tag}-{as_of.replace(' ', 'T').replace(':', '')}-{id(rows):x}")
+        return stage(rows, f"{self.root}/staging/{tag}-{uuid.uuid4().hex[:12]}")
 
     def apply_config_change(self) -> DataFrame:
         return self.store.replace("priority", "priority_roles", changed_config(self.store.read("priority", "priority_roles")))

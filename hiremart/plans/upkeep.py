@@ -8,6 +8,7 @@ returns the written table.  Reruns with the same input give the same state.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,7 +194,7 @@ def publish_postings_if_valid(spark: SparkSession, base: str, out: str | None =
 def postings_csv_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Export the fact as gzip CSV with a header and read it back with the declared schema."""
     fact = read_table(spark, base, "job_postings_fact")
-    path = f"{out or new_run_dir(spark, 'postings_csv_export')}/job_postings_fact_csv"
+    path = f"{out or new_run_dir(spark, 'postings_csv_export')}/job_postings_fact_csv-{uuid.uuid4().hex[:12]}"
     write_csv(fact, path, compression="gzip")
     return read_csv_typed(spark, path, JOB_POSTINGS_FACT)
 

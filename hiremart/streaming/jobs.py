@@ -8,15 +8,17 @@ processes whatever input is present and then stops.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.operators.sizing import bucket_count
 from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
 from hiremart.sources.tables import read_table
-from hiremart.fs import exists
+from hiremart.fs import child_names, exists, touch
+from hiremart.operators.storage import PUBLISHED, TableStore
 from hiremart.streaming.sources import stream_table
 
 _T, _S = "_hm_t", "_hm_s"
@@ -52,68 +54,59 @@ def apply_newer(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class SnapshotUpserter:
-    """``foreachBatch`` handler keeping the posting state current under ``root``.
-
-    The state is one Parquet table partitioned by a hash bucket of job_id.  A
-    batch rewrites only the buckets its job ids fall into: it stages the new
-    contents of those buckets first (``staging/batch-<id>``), then overwrites
-    just those partitions of the state (dynamic partition overwrite).  Other
-    buckets are never read or rewritten, so a micro-batch costs in proportion
-    to the buckets it touches, not to the whole table.  Applying a batch is
-    idempotent (``apply_newer``), so a batch replayed after a failure between
-    the two steps gives the same state.
+    """``foreachBatch`` handler keeping the postings current by merge-on-read.
+
+    Each micro-batch appends its newest version per job_id to a change log
+    (``changes/batch-<id>-<attempt>``); nothing is ever overwritten or
+    deleted.  The current state is the newest version per job_id over the
+    base table and all changes (base rows count as oldest), computed with a
+    partially combined aggregate when read.  Because that is idempotent, a
+    batch replayed after a failure (which writes a second copy of the same
+    rows) changes nothing.  A micro-batch costs in proportion to its own
+    size; ``compact()`` folds the log into a new base version when reads get
+    slow.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        # ``buckets`` only applies when the state is first created; later runs
-        # read the count back from the existing state.
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.state = f"{self.root}/state"
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col("job_id")), F.lit(self.buckets)).cast("int")
+        self.store = TableStore(spark, f"{self.root}/tables")
 
     def start(self, fact: DataFrame) -> None:
-        if exists(self.spark, f"{self.state}/_SUCCESS"):
-            self.buckets = int(self.spark.read.parquet(f"{self.root}/buckets").first()[0])
-            return
-        initial = fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
-        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.root}/buckets")
-        (
-            initial.withColumn("bucket", self.bucket())
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(self.state)
-        )
+        if not self.store.exists("upsert", "base"):
+            base = fact.select(*FACT_COLUMNS).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+            self.store.replace("upsert", "base", base)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", self.bucket())
-        touched = batch.select("bucket").distinct()
-        current = self.spark.read.parquet(self.state).join(F.broadcast(touched), "bucket", "left_semi")
-        staged = f"{self.root}/staging/batch-{batch_id:012d}"
-        new_rows = apply_newer(current.drop("bucket"), batch.drop("bucket")).withColumn("bucket", self.bucket())
-        new_rows = new_rows.repartition("bucket")  # one file per rewritten bucket
-        new_rows.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .select(*FACT_COLUMNS, "extracted_at", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state)
-        )
+        newest = latest_per_key(batch.select(*FACT_COLUMNS, "extracted_at"), ["job_id"], ["extracted_at"])
+        folder = f"{self.root}/changes/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        newest.write.mode("errorifexists").parquet(folder)
+        touch(self.spark, f"{folder}/{PUBLISHED}")
+
+    def change_folders(self) -> list[str]:
+        root = f"{self.root}/changes"
+        return [
+            f"{root}/{n}" for n in sorted(child_names(self.spark, root))
+            if n.startswith("batch-") and exists(self.spark, f"{root}/{n}/{PUBLISHED}")
+        ]
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.state)
-
-
-def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
-    """Apply the stream to the state under ``root`` (created from ``fact`` on the
-    first run, with buckets of about 256 MB unless ``buckets`` is given)."""
-    upserter = SnapshotUpserter(spark, root, buckets or bucket_count(fact))
+        state = self.store.read("upsert", "base")
+        folders = self.change_folders()
+        if folders:
+            changes = self.spark.read.schema(state.schema).parquet(*folders)
+            state = apply_newer(state, changes)
+        return state
+
+    def compact(self) -> DataFrame:
+        """Publish the current state as the new base.  Change folders stay in
+        place (nothing is deleted); re-applying them later is harmless."""
+        return self.store.replace("upsert", "base", self.current())
+
+
+def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str) -> DataFrame:
+    """Apply the stream to the state under ``root`` (created from ``fact`` on the first run)."""
+    upserter = SnapshotUpserter(spark, root)
     upserter.start(fact)
     q = (
         stream.writeStream.foreachBatch(upserter)
@@ -126,30 +119,31 @@ def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root:
 
 
 def error_counts_stream(stream: DataFrame, root: str, pattern: str = "ERROR") -> DataFrame:
-    """Running count of lines containing ``pattern`` per file; the aggregate
-    state lives in the checkpoint, and each batch rewrites the full result."""
+    """Running count of lines containing ``pattern`` per file.  The aggregate
+    state lives in the checkpoint; each batch publishes the full result as a
+    new table version (nothing is overwritten)."""
     spark = stream.sparkSession
+    store = TableStore(spark, f"{root}/tables")
     counts = (
         stream.filter(F.contains(F.col("line"), F.lit(pattern)))
         .groupBy("log_file")
         .agg(F.count(F.lit(1)).alias("error_lines"))
     )
-    out = f"{root}/error_lines"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store.replace("monitor", "error_lines", batch)
 
     q = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    if not exists(spark, f"{out}/_SUCCESS"):
+    if not store.exists("monitor", "error_lines"):
         return spark.createDataFrame([], "log_file string, error_lines bigint")
-    return spark.read.parquet(out)
+    return store.read("monitor", "error_lines")
 
 
 # ------------------------------------------------------------------ jobs

@@ -1,7 +1,7 @@
 import pytest
 
 from hiremart.plans import marts as m
-from tests.conftest import assert_matches_sql, data_dir, duck
+from tests.conftest import assert_matches_sql, data_dir, duck, spark_rows
 
 CASES = [
     (m.flat_posting_mart, m.FLAT_POSTING_MART_SQL),
@@ -78,3 +78,9 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, sf001):
     a = build_dimension(fact, ["job_title"], "id", partitions=3)
     b = build_dimension(fact.repartition(17), ["job_title"], "id", partitions=11)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_work_type_mart_rerun_replaces(spark, sf001, tmp_path):
+    first = spark_rows(m.work_type_mart(spark, sf001, out=str(tmp_path)))
+    second = spark_rows(m.work_type_mart(spark, sf001, out=str(tmp_path)))
+    assert first == second and first

@@ -67,3 +67,16 @@ def test_monitor_restart_does_not_double_count(spark, sf001, tmp_path):
     first = spark_rows(s.stream_log_monitor(spark, sf001, out=str(tmp_path)))
     second = spark_rows(s.stream_log_monitor(spark, sf001, out=str(tmp_path)))
     assert first == second and first
+
+
+def test_compaction_keeps_the_state(spark, sf001, tmp_path):
+    from hiremart.sources.schemas import POSTING_UPDATES
+    from hiremart.sources.tables import read_table
+
+    fact = read_table(spark, sf001, "job_postings_fact")
+    root = str(tmp_path / "state")
+    stream = spark.readStream.schema(POSTING_UPDATES).option("pathGlobFilter", "posting_updates.parquet").parquet(sf001)
+    before = spark_rows(s.upsert_stream(spark, fact, stream, root))
+    upserter = s.SnapshotUpserter(spark, root)
+    upserter.compact()
+    assert spark_rows(upserter.current().select(*fact.columns)) == before
