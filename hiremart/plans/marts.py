@@ -413,3 +413,25 @@ SELECT CAST(date_trunc('month', job_posted_date) AS DATE) AS month_start_date, j
 FROM job_postings_fact WHERE job_posted_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Ties for the most frequent role are resolved towards the smallest role name
+# (NULL last), as company_profile_of does.
+COMPANY_PROFILE_MART_SQL = """
+WITH f AS (
+  SELECT f.*, c.name AS company_name FROM job_postings_fact f JOIN company_dim c ON c.company_id = f.company_id
+), sal AS (
+  SELECT company_name, COUNT(*) AS total_postings,
+         CAST(ROUND(AVG(salary_year_avg) * 100.0, 0) / 100.0 AS DECIMAL(10,2)) AS avg_salary,
+         CAST(MAX(job_posted_date) AS DATE) AS last_posting
+  FROM f WHERE salary_year_avg IS NOT NULL GROUP BY company_name HAVING COUNT(*) >= 5
+), roles AS (
+  SELECT company_name, job_title_short, COUNT(*) AS n FROM f GROUP BY 1, 2
+), top AS (
+  SELECT company_name, job_title_short AS top_role FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY company_name ORDER BY n DESC, job_title_short ASC NULLS LAST) AS rn
+    FROM roles
+  ) WHERE rn = 1
+)
+SELECT sal.company_name, sal.total_postings, sal.avg_salary, sal.last_posting, top.top_role
+FROM sal LEFT JOIN top ON top.company_name IS NOT DISTINCT FROM sal.company_name
+"""

@@ -15,6 +15,7 @@ CASES = [
     (m.company_hiring_monthly, m.COMPANY_HIRING_MONTHLY_SQL),
     (m.work_type_mart, m.WORK_TYPE_MART_SQL),
     (m.monthly_trends_mart, m.MONTHLY_TRENDS_MART_SQL),
+    (m.company_profile_mart, m.COMPANY_PROFILE_MART_SQL),
 ]
 
 
