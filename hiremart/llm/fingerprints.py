@@ -21,9 +21,14 @@ from hiremart.llm.words import Words, chunks, mix
 
 SLOTS = 32
 _DIGITS = 4  # hexadecimal digits of a slot
+_TERM_BITS = 40  # of a hash kept for counting: telling apart, yet small to shuffle
 _TURNS = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _term(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - _TERM_BITS)
+
+
 def band_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 5000, commonest: float = 0.05) -> np.ndarray:
     """Sorted hashes of the terms used by between ``rarest`` and ``commonest`` of all rows.
 
@@ -35,7 +40,7 @@ def band_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 5000,
         for batch in batches:
             for part in chunks(batch.column(0)):
                 w = Words(part, lower=True)
-                distinct, inverse = np.unique(w.hashes(), return_inverse=True)
+                distinct, inverse = np.unique(_term(w.hashes()), return_inverse=True)
                 pairs = np.unique(w.owner * max(1, len(distinct)) + inverse)
                 used = np.bincount(pairs % max(1, len(distinct)), minlength=len(distinct))
                 yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(used)], ["term", "n"])
@@ -70,7 +75,7 @@ def add_fingerprints(df: DataFrame, lexicon: np.ndarray, columns: dict[str, str]
 
     def terms_of(part: pa.Array) -> Iterator[np.ndarray]:
         w = Words(part, lower=True)
-        h = w.hashes()
+        h = _term(w.hashes())
         place = np.minimum(np.searchsorted(lexicon, h), max(0, len(lexicon) - 1))
         known = lexicon[place] == h if len(lexicon) else np.zeros(len(h), bool)
         for a, b in zip(w.bounds[:-1], w.bounds[1:]):
