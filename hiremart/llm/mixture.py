@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.llm.sharding import prefix_sums
@@ -88,7 +88,7 @@ def route_tokens(supply: list[int], members: list[set[int]], quotas: list[int],
 
 
 def draw(docs: DataFrame, wanted: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``taken`` to ``docs`` (key, pattern, size): whole documents near ``wanted``.
+    """Add ``times`` and ``taken`` to ``docs`` (key, pattern, size): whole documents near ``wanted``.
 
     ``wanted`` has a ``pattern``, its total ``supply`` and the tokens ``asked``.
     All documents are taken ``asked // supply`` times, and some once more: a
@@ -115,7 +115,8 @@ def draw(docs: DataFrame, wanted: DataFrame, seed: int = 0) -> DataFrame:
         placed = placed.join(F.broadcast(best), "pattern", "left").withColumn(
             "_extra", F.col("_extra") | F.coalesce(F.col("place") == F.col("_fill"), F.lit(False))
         ).drop("_fill")
-    return placed.select("key", "pattern", "size", (F.col("size") * (F.col("_times") + F.col("_extra").cast("int"))).alias("taken"))
+    times = (F.col("_times") + F.col("_extra").cast("int")).alias("times")
+    return placed.select("key", "pattern", "size", times).withColumn("taken", F.col("size") * F.col("times"))
 
 
 def mix_sources(
@@ -125,8 +126,8 @@ def mix_sources(
 
     ``docs`` has ``key``, ``size`` and ``sources`` (an array; a document may
     belong to several).  Sources in ascending order, null last, take the given
-    weights in turn.  Returns ``key``, ``size``, ``pattern``, ``taken``, and
-    ``targets``: a (source, source_size, target) for each source of the row.
+    weights in turn.  Returns ``key``, ``size``, ``pattern``, ``times``, ``taken``
+    and ``targets``: a (source, source_size, target) for each source of the row.
     The flow is solved on one row per distinct set of sources.  An empty table
     gives an empty result; repeated rows are drawn one by one.
     """
@@ -152,10 +153,10 @@ def mix_sources(
     return drawn.join(F.broadcast(wanted.select("pattern", "targets")), "pattern")
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
+def sized_documents(docs: DataFrame, key: str | Column = "doc_id") -> DataFrame:
     """``key``, ``size`` in words and ``sources`` of every document."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    return docs.select(F.col("doc_id").alias("key"), words.alias("size"), F.array("source").alias("sources"))
+    return docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), words.alias("size"), F.array("source").alias("sources"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

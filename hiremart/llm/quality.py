@@ -79,8 +79,8 @@ def text_statistics(texts: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     }
 
 
-def rule_statistics(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, the counts, ``base_failed`` and ``shares`` of every row.
+def rule_statistics(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``carry`` columns, the counts, ``base_failed`` and ``shares`` of every row.
 
     A null text has no words.  Rows with fewer than 20 words, or with over 30%
     of their words in repeated 8-word windows, fail the base rules.
@@ -89,21 +89,21 @@ def rule_statistics(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in chunks(batch.column(1)):
+            for part in chunks(batch.column(len(carry))):
                 s = text_statistics(part)
                 shares = np.stack([s[c] for c in SHARES], 1).astype(np.float64)
                 offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * len(SHARES))
-                columns = [batch.column(0).slice(at, len(part)), *(pa.array(s[c], pa.int64()) for c in COUNTS)]
-                yield pa.record_batch([*columns, pa.ListArray.from_arrays(offsets, pa.array(shares.ravel()))], ["key", *COUNTS, "shares"])
+                columns = [c.slice(at, len(part)) for c in batch.columns[:-1]] + [pa.array(s[c], pa.int64()) for c in COUNTS]
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(shares.ravel())))
+                yield pa.record_batch(columns, [*carry, *COUNTS, "shares"])
                 at += len(part)
 
-    kind = docs.schema[key].dataType.simpleString()
+    carried = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     counts = ", ".join(f"{c} long" for c in COUNTS)
     return (
-        docs.select(F.col(key), F.col(text).cast("string"))
-        .mapInArrow(measure, f"key {kind}, {counts}, shares array<double>")
+        docs.select(*carry, F.col(text).cast("string").alias("_text"))
+        .mapInArrow(measure, f"{carried}, {counts}, shares array<double>")
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumnRenamed("key", key)
     )
 
 
@@ -176,9 +176,10 @@ def best_threshold(histogram: np.ndarray, clean_loss: float) -> int:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, bad_share: float = 0.03, clean_loss: float = 0.005, key: str = "doc_id"
+    docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, bad_share: float = 0.03, clean_loss: float = 0.005,
+    key: str = "doc_id", carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Statistics of every row with ``anomaly`` (score) and ``kept``.
+    """``key``, the ``carry`` columns and statistics of every row, ``anomaly`` (score) and ``kept``.
 
     The forest grows on at most ``fit_rows`` labelled documents, ``bad_share``
     of them bad: anomalies must be few to be isolated early.  The threshold
@@ -187,12 +188,12 @@ def judge_quality(
     alike; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    stats = stage(rule_statistics(docs, key=key), new_run_dir(spark, "statistics"))
-    verdicts = labels.groupBy(F.col(key).alias("_key")).agg(F.min("quality").alias("quality")).filter("quality IS NOT NULL")
-    judged = stats.filter(~F.col("base_failed")).join(verdicts, F.col(key) == F.col("_key")).select("_key", "quality", "shares")
+    stats = stage(rule_statistics(docs, carry=(key, *carry)), new_run_dir(spark, "statistics"))
+    verdicts = labels.groupBy(F.col(key).alias("_labelled")).agg(F.min("quality").alias("quality")).filter("quality IS NOT NULL")
+    judged = stats.filter(~F.col("base_failed")).join(verdicts, F.col(key) == F.col("_labelled")).select("_labelled", "quality", "shares")
     pools = []
     for quality, n in ((1, round(fit_rows * (1 - bad_share))), (0, round(fit_rows * bad_share))):
-        chosen = judged.filter(F.col("quality") == quality).orderBy(F.xxhash64("_key"), "_key").limit(n)
+        chosen = judged.filter(F.col("quality") == quality).orderBy(F.xxhash64("_labelled"), "_labelled").limit(n)
         pools.append(np.array([r.shares for r in chosen.select("shares").collect()]).reshape(-1, len(SHARES)))
     good, bad = pools
     bad = bad[: max(1, round(len(good) * bad_share / (1 - bad_share)))]
