@@ -11,7 +11,7 @@ narrows down in steps that lose no link:
 3. Shingles are put in order of frequency, rarest first.  Two sets within the
    distance share one of the first few of each; those shingles are the regions
    a document has to be copied to.
-4. In each region the document closest to all others is the pivot.  Exact
+4. In each region the most typical document is the pivot.  Exact
    distances to it link the documents around it.  The others meet those
    members of the region that the triangle inequality leaves, again exactly.
 """
@@ -97,14 +97,18 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """The regions (``h``) of each ``node``, with ``n`` and ``alone``.
+    """The regions (``h``) of each ``node``, with ``n``, ``alone`` and ``weight``.
 
     ``alone`` counts shingles that no other set has; they come first in the
-    order, so a document with many of them needs no region at all.
+    order, so a document with many of them needs no region at all.  ``weight``
+    is the mean frequency of the shingles: the centre of a group of copies has
+    those that most of the group has.
     """
     rows = sets.select("node", "n", F.explode("shingles").alias("h"))
     used = rows.groupBy("h").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    ranked = rows.join(used, "h").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("df", "h"))).alias("ranked"))
+    ranked = rows.join(used, "h").groupBy("node", "n").agg(
+        F.array_sort(F.collect_list(F.struct("df", "h"))).alias("ranked"), (F.sum("df") / F.col("n")).alias("weight")
+    )
     alone = F.col("n") - F.size("ranked")
     # Sets this alike share all but a quarter (rounded down) of each.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
@@ -112,8 +116,8 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
         ranked.withColumn("alone", alone)
         .withColumn("prefix", prefix.cast("int"))
         .filter("prefix > 0")
-        .select("node", "n", "alone", F.explode(F.slice("ranked", F.lit(1), F.col("prefix"))).alias("r"))
-        .select("node", "n", "alone", F.col("r.h").alias("h"))
+        .select("node", "n", "alone", "weight", F.explode(F.slice("ranked", F.lit(1), F.col("prefix"))).alias("r"))
+        .select("node", "n", "alone", "weight", F.col("r.h").alias("h"))
     )
 
 
@@ -127,24 +131,35 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) that connect exactly the sets that are connected by all links."""
     spark = sets.sparkSession
     where = stage(regions(sets, percent), new_run_dir(spark, "regions"))
-    pivots = where.groupBy("h").agg(F.min(F.struct("alone", "node", "n")).alias("p"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    pivots = pivots.select("h", F.col("p.node").alias("v"), F.col("p.n").alias("n_v"), F.col("p.alone").alias("alone_v"))
+    pivots = where.groupBy("h").agg(F.max(F.struct("weight", "node", "n", "alone")).alias("p"), F.count(F.lit(1)).alias("size"))
+    pivots = pivots.filter("size > 1").select(
+        "h", F.col("p.node").alias("v"), F.col("p.n").alias("n_v"), F.col("p.alone").alias("alone_v"), F.col("p.weight").alias("weight_v")
+    )
     member = where.select("h", F.col("node").alias("u"), F.col("n").alias("n_u"), F.col("alone").alias("alone_u"))
-    # Every member must know its distance to the pivot, unless no link is possible for it there.
-    cells = stage(member.join(pivots, "h").filter("u <> v").select("h", "u", "v", _possible(percent).alias("possible")), new_run_dir(spark, "cells"))
-    around = stage(_verified(cells.filter("possible").select("u", "v").distinct(), sets, percent), new_run_dir(spark, "pivot-links"))
+    # Regions with the same pivot are one cell.
+    cells = member.join(pivots, "h").drop("h").filter("u <> v").distinct().withColumn("possible", _possible(percent))
+    cells = stage(cells, new_run_dir(spark, "cells"))
+    around = stage(_verified(cells.filter("possible").select("u", "v"), sets, percent), new_run_dir(spark, "pivot-links"))
     found = around.filter("linked").select("u", "v")
 
-    # Documents outside the pivot's ball meet the rest of their region.
+    # Documents outside a pivot's ball meet the rest of its cell, unless both
+    # are linked to the same pivot elsewhere and so connected already.
     distance = 1 - F.col("common") / (F.col("n_u") + F.col("n_v") - F.col("common"))
-    measured = around.select("u", F.col("v").alias("pivot"), distance.alias("d"), "linked")
-    places = cells.withColumnRenamed("v", "pivot").drop("possible").join(measured, ["u", "pivot"], "left")
-    outer = places.filter("NOT coalesce(linked, false)").join(member.select("h", "u", "n_u", "alone_u"), ["h", "u"])
-    inner = places.join(member, ["h", "u"]).select(
-        "h", F.col("u").alias("v"), F.col("d").alias("d_v"), F.col("linked").alias("linked_v"), F.col("n_u").alias("n_v"), F.col("alone_u").alias("alone_v")
-    )
-    near = F.coalesce(F.abs(F.col("d") - F.col("d_v")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    rest = outer.join(inner, "h").filter((F.col("u") != F.col("v")) & near & _possible(percent))
+    measured = cells.join(around.select("u", "v", distance.alias("d"), "common", "linked"), ["u", "v"], "left")
+    itself = cells.select(F.col("v").alias("u"), "weight_v", "v").distinct()
+    homes = measured.filter("linked").select("u", "weight_v", "v").unionByName(itself)
+    homes = homes.groupBy("u").agg(F.max(F.struct("weight_v", "v")).alias("home")).select("u", F.col("home.v").alias("home"))
+    placed = measured.join(homes, "u", "left").select("u", F.col("v").alias("pivot"), "n_u", "alone_u", "d", F.col("common").alias("common_u"), "linked", "home")
+    placed = stage(placed, new_run_dir(spark, "placed"))
+    names = {"u": "v", "n_u": "n_v", "alone_u": "alone_v", "d": "d_v", "common_u": "common_v", "home": "home_v"}
+    other = placed.select("pivot", *names).withColumnsRenamed(names)
+    near = F.abs(F.col("d") - F.col("d_v")) <= 1 - percent / 100 + 1e-9
+    # What u and v share lies in the pivot or is known to others outside of it.
+    outside = [F.col(f"n_{x}") - F.col(f"common_{x}") - F.col(f"alone_{x}") for x in "uv"]
+    enough = _alike(F.least("common_u", "common_v") + F.least(*outside), F.col("n_u"), F.col("n_v"), percent)
+    near = F.coalesce(near & enough, F.lit(True))
+    apart = (F.col("u") != F.col("v")) & ~F.coalesce(F.col("home") == F.col("home_v"), F.lit(False))
+    rest = placed.filter("NOT coalesce(linked, false)").join(other, "pivot").filter(apart & near & _possible(percent))
     rest = rest.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     return found.unionByName(_verified(rest, sets, percent).filter("linked").select("u", "v"))
 
