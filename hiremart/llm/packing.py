@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.llm.tokens import WordIds, tokenizer_spec
+from hiremart.llm.tokens import tokenizer_spec, word_ids
 from hiremart.llm.words import Words, chunks
 from hiremart.operators.numbering import number_rows
 from hiremart.operators.storage import stage
@@ -134,7 +134,7 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, text: s
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(spec)
+        words = word_ids(spec)
         for batch in batches:
             at = 0
             for part in chunks(batch.column(1)):

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from hiremart.operators.storage import stage
 from hiremart.session import new_run_dir
 from hiremart.sources.tables import read_table
 
+_JOINED = 500  # new words encoded in one text
+
 
 def tokenizer_spec(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer's JSON text, read once here and sent to the executors."""
@@ -62,11 +66,20 @@ class WordIds:
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.pool, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        at, n = len(self.known), len(found)
+    def _learn(self, hashes: list[int], words: pa.Array) -> None:
+        """Encode new words, many in one text; token offsets tell them apart."""
+        n, at = len(words), len(self.known)
+        chars = np.asarray(pc.utf8_length(words), np.int64) + 1
+        texts, marks = [], []
+        for i in range(0, n, _JOINED):
+            texts.append(" ".join(words.slice(i, _JOINED).to_pylist()))
+            marks.append(np.cumsum(chars[i : i + _JOINED]))
+        lengths, ids = [], []
+        for text_marks, found in zip(marks, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+            lengths.append(np.bincount(np.searchsorted(text_marks, begins, "right"), minlength=len(text_marks)))
+            ids.append(np.array(found.ids, np.uint32))
+        lengths, ids = np.concatenate(lengths), np.concatenate(ids)
         while at + n > len(self.starts):
             self.starts, self.lengths = np.resize(self.starts, 2 * len(self.starts)), np.resize(self.lengths, 2 * len(self.lengths))
         while self.used + len(ids) > len(self.pool):
@@ -86,7 +99,7 @@ class WordIds:
         new = np.array([i for i, k in enumerate(keys) if k not in self.known], np.int64)
         if len(new):
             at = first[new]
-            self._learn([keys[i] for i in new], take_spans(words.data, words.starts[at], words.ends[at]).to_pylist())
+            self._learn([keys[i] for i in new], take_spans(words.data, words.starts[at], words.ends[at]))
         slot = np.fromiter((self.known[k] for k in keys), np.int64, len(keys))[inverse]
         lengths = self.lengths[slot]
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -94,6 +107,12 @@ class WordIds:
         return self.pool[index], ends[words.bounds]
 
 
+@lru_cache(maxsize=1)
+def word_ids(spec: str) -> WordIds:
+    """The store of this Python worker; later tasks find earlier tasks' words in it."""
+    return WordIds(spec)
+
+
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
