@@ -132,7 +132,8 @@ def mix_sources(
     gives an empty result; repeated rows are drawn one by one.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("pattern", F.array_sort(F.array_distinct("sources"))).drop("sources")
+    docs = docs.select("key", "size", F.array_sort(F.array_distinct("sources")).alias("pattern"))
+    docs = stage(docs, new_run_dir(spark, "sizes"))  # texts are measured once
     totals = docs.groupBy("pattern").agg(F.sum("size").alias("supply")).collect()  # one row per set of sources
     names = sorted({s for r in totals for s in r.pattern}, key=lambda s: (s is None, s or ""))
     number = {s: i for i, s in enumerate(names)}
