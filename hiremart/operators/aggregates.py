@@ -80,28 +80,16 @@ def counts_by_value(df: DataFrame, group_cols: Sequence[str], pivot_col: str, va
     return df.groupBy(*group_cols).agg(*aggs, F.count(F.lit(1)).alias("total"))
 
 
-def complete_grid(
-    df: DataFrame, row_col: str, col_col: str, out: str = "count", max_values: int = 10000
-) -> DataFrame:
+def complete_grid(df: DataFrame, row_col: str, col_col: str, out: str = "count") -> DataFrame:
     """Counts for every (row value, column value) pair of non-NULL values, 0 where none.
 
-    The grid is built as a crosstab and unpivoted, never as a cartesian
-    product of the data: the distinct values of ``row_col`` (checked to be at
-    most ``max_values``) become pivot columns, and every non-NULL value of
-    ``col_col`` is one crosstab row.
+    The distinct row values travel as one array, which is exploded beside each
+    distinct column value; the counts are joined to that grid.
     """
-    values_df = df.select(row_col).filter(F.col(row_col).isNotNull()).distinct().limit(max_values + 1)
-    values = sorted(r[0] for r in values_df.collect())
-    if len(values) > max_values:
-        raise ValueError(f"{row_col} has more than {max_values} distinct values; too many for a grid")
-    if not values:
-        return df.sparkSession.createDataFrame([], f"{row_col} string, {col_col} string, {out} bigint")
-    wide = (
-        df.filter(F.col(col_col).isNotNull())
-        .groupBy(col_col)
-        .pivot(row_col, values)
-        .agg(F.count(F.lit(1)))
-    )
-    cols = [F.col("`" + str(v).replace("`", "``") + "`") for v in values]
-    long = wide.unpivot(col_col, cols, row_col, out)
-    return long.select(row_col, col_col, F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out))
+    known = df.filter(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
+    counts = known.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias(out))
+    values = df.filter(F.col(row_col).isNotNull()).agg(F.collect_set(row_col)).scalar()
+    columns = df.filter(F.col(col_col).isNotNull()).select(col_col).distinct()
+    grid = columns.withColumn("_values", values).select(F.explode("_values").alias(row_col), col_col)
+    joined = grid.join(counts, [row_col, col_col], "left")
+    return joined.select(row_col, col_col, F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out))

@@ -171,13 +171,13 @@ def apply_latest_versions(
     partially combined aggregate, so arrival order, late rows and repeats do
     not matter.  Where a version exists (and ``replace_existing``), every
     column comes from it; otherwise the target row stays.  Keys only in the
-    feed are inserted when ``insert_new``.
+    feed are inserted when ``insert_new``.  Keys of ``target`` are unique.
     """
     latest = latest_per_key(versions, keys, [version_col]).select(*target.columns)
-    j = _joined(target, latest, keys, "full" if insert_new else "left")
-    in_t, in_s = F.col(_T).isNotNull(), F.col(_S).isNotNull()
-    take_source = (~in_t) | in_s if replace_existing else ~in_t
-    out = []
-    for c in target.columns:
-        out.append(F.when(take_source & in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    return j.select(*out)
+    known = target.select(*keys)
+    if not replace_existing:
+        return target.unionByName(latest.join(known, list(keys), "left_anti")) if insert_new else target
+    # Only keys travel for the rows that stay; a feed is small beside its table.
+    kept = target.join(latest.select(*keys), list(keys), "left_anti").select(*target.columns)
+    fresh = latest if insert_new else latest.join(known, list(keys), "left_semi")
+    return kept.unionByName(fresh)

@@ -40,6 +40,7 @@ class TableStore:
         # Catalog databases live for the whole session, so each store scopes
         # its namespaces with a prefix derived from its root: two stores never
         # see each other's tables, while the same root maps to the same names.
+        self._shown: dict[tuple[str, str], str] = {}
         self.prefix = catalog_prefix or "hm_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
 
     def database(self, namespace: str) -> str:
@@ -71,7 +72,8 @@ class TableStore:
     def _view(self, namespace: str, table: str, path: str) -> DataFrame:
         self.ensure_namespace(namespace)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, table)} AS SELECT * FROM parquet.`{path}`")
-        return self.read(namespace, table)
+        self._shown[namespace, table] = path
+        return self.spark.table(self.qualified(namespace, table))
 
     def replace(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: write a new version and switch readers to it."""
@@ -102,16 +104,15 @@ class TableStore:
         return None
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        if not self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}"):
-            path = self.latest_published(namespace, table)
-            if path is None:
-                raise ValueError(f"no published version of {namespace}.{table} under {self.root}")
-            self._view(namespace, table, path)
+        """The newest published version, whichever session published it."""
+        path = self.latest_published(namespace, table)
+        if path is None:
+            raise ValueError(f"no published version of {namespace}.{table} under {self.root}")
+        if self._shown.get((namespace, table)) != path:
+            return self._view(namespace, table, path)
         return self.spark.table(self.qualified(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
-        if self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}"):
-            return True
         return self.latest_published(namespace, table) is not None
 
     def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:

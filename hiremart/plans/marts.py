@@ -17,7 +17,6 @@ from hiremart.functions.dates import month_start, quarter_name, year_quarter
 from hiremart.functions.scalars import round_half_away
 from hiremart.operators.aggregates import count_true, share, sorted_struct_list
 from hiremart.operators.numbering import build_dimension
-from hiremart.operators.sizing import broadcast_if_small
 from hiremart.operators.storage import TableStore, stage
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import POSTING_COLUMNS
@@ -30,7 +29,7 @@ SKILL_ARRAY = T.ArrayType(T.StructType([T.StructField("type", T.StringType()), T
 
 def flat_mart(star: Star) -> DataFrame:
     """One row per posting with company name and a sorted (type, name) skill array."""
-    skills = broadcast_if_small(star.skills.select("skill_id", F.col("type"), F.col("skills").alias("name")))
+    skills = star.skills.select("skill_id", F.col("type"), F.col("skills").alias("name"))
     per_job = (
         star.bridge.join(skills, "skill_id")
         .groupBy("job_id")
@@ -65,7 +64,7 @@ def skill_demand_monthly_of(star: Star) -> DataFrame:
         "job_id", "job_title_short", "job_posted_date", "job_work_from_home",
         "job_health_insurance", "job_no_degree_mention",
     )
-    skills = broadcast_if_small(star.skills.select("skill_id"))
+    skills = star.skills.select("skill_id")
     pairs = star.bridge.join(skills, "skill_id").join(fact, "job_id")
     return pairs.groupBy(
         "skill_id", month_start("job_posted_date").alias("month_start_date"), "job_title_short"
@@ -146,7 +145,7 @@ def company_hiring_of(fact: DataFrame, short_titles: DataFrame) -> DataFrame:
         share("job_health_insurance").alias("health_insurance_share"),
         share("job_no_degree_mention").alias("no_degree_mention_share"),
     )
-    ids = broadcast_if_small(
+    ids = (
         short_titles.select(F.col("title").alias("job_title_short"), F.col("title_id").alias("job_title_short_id"))
     )
     return agg.join(ids, "job_title_short").select(

@@ -6,6 +6,8 @@ one row per month or per distinct value instead of one per posting.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -210,7 +212,7 @@ def not_in_companies(fact: DataFrame, company: DataFrame) -> DataFrame:
 
 
 RECURSIVE_MONTHS_SQL_SPARK = """
-WITH RECURSIVE months(month) AS (
+WITH RECURSIVE months(month) MAX RECURSION LEVEL {levels} AS (
   SELECT DATE'{start}'
   UNION ALL
   SELECT add_months(month, 1) FROM months WHERE add_months(month, 1) <= DATE'{stop}'
@@ -227,7 +229,9 @@ LEFT JOIN (
 def recursive_months(fact: DataFrame, start: str, stop: str) -> DataFrame:
     """Months by a recursive series (SQL ``WITH RECURSIVE``) with posting counts."""
     spark = fact.sparkSession
-    return spark.sql(RECURSIVE_MONTHS_SQL_SPARK.format(start=start, stop=stop), fact=fact)
+    first, last = date.fromisoformat(start), date.fromisoformat(stop)
+    levels = max(1, 12 * (last.year - first.year) + last.month - first.month + 2)
+    return spark.sql(RECURSIVE_MONTHS_SQL_SPARK.format(start=start, stop=stop, levels=levels), fact=fact)
 
 
 def tier_histogram(fact: DataFrame) -> DataFrame:

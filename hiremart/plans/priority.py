@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import merge_sync, require_unique_keys, update_where, upsert_replace
-from hiremart.operators.sizing import broadcast_if_small
 from hiremart.operators.storage import TableStore, stage
 from hiremart.plans.upkeep import DEFAULT_AS_OF1, DEFAULT_AS_OF2
 from hiremart.session import new_run_dir
@@ -33,7 +32,7 @@ ADDED_ROLES = [(5, "Data Analyst", 2)]
 def snapshot_rows(fact: DataFrame, company: DataFrame, roles: DataFrame, as_of: str) -> DataFrame:
     """Postings whose role matches a configured role name exactly, with company
     name, the role's priority and the load time."""
-    cfg = broadcast_if_small(roles.select(F.col("role_name").alias("job_title_short"), "priority_lvl"))
+    cfg = roles.select(F.col("role_name").alias("job_title_short"), "priority_lvl")
     picked = fact.select("job_id", "job_title_short", "company_id", "job_posted_date", "salary_year_avg").join(
         cfg, "job_title_short"
     )

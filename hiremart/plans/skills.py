@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import month_start
 from hiremart.functions.scalars import round_half_away, safe_ln
 from hiremart.operators.merge import update_from
-from hiremart.operators.sizing import broadcast_if_small
 from hiremart.sources.tables import Star, load_star, read_table
 
 DEFAULT_ROLE = "Data Engineer"
@@ -47,7 +46,7 @@ def skill_rows(
         "job_id", "company_id", "job_title_short", "job_posted_date", "job_work_from_home",
         "job_health_insurance", "job_no_degree_mention", "salary_year_avg",
     )
-    skills = broadcast_if_small(
+    skills = (
         star.skills.filter(F.col("skills").isNotNull()).select(
             "skill_id", "skills", F.col("type").alias("skill_type")
         )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from hiremart.functions.lists import bracket_list_tokens
 from hiremart.operators import quality as Q
 from hiremart.operators.numbering import build_dimension, number_rows
-from hiremart.operators.sizing import broadcast_if_small
 from hiremart.operators.storage import TableStore
 from hiremart.plans import marts as M
 from hiremart.plans import priority as P
@@ -58,13 +57,13 @@ def numbered_flat(flat: DataFrame) -> DataFrame:
 
 
 def flat_fact(numbered: DataFrame, companies: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(companies, max_rows=1_000_000)
+    ids = companies
     return numbered.join(ids, "company_name", "left").select("job_id", "company_id", *POSTING_COLUMNS)
 
 
 def flat_bridge(numbered: DataFrame, skills: DataFrame) -> DataFrame:
     pairs = numbered.select("job_id", F.explode(F.array_distinct("skill_tokens")).alias("skill"))
-    return pairs.join(broadcast_if_small(skills, max_rows=1_000_000), "skill").select("job_id", "skill_id")
+    return pairs.join(skills, "skill").select("job_id", "skill_id")
 
 
 def flat_star(flat: DataFrame) -> dict[str, DataFrame]:
@@ -110,15 +109,12 @@ def flat_to_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     flat = store.replace("landing", "job_postings_flat", read_table(spark, base, "job_postings_flat"))
     built = flat_star(flat)
     written = {key[1]: df for key, df in store.replace_all({("star", n): df for n, df in built.items()}).items()}
-    audit = Q.join_audit(
-        {
-            "fact": written["job_postings_fact"],
-            "fact_bridge": written["job_postings_fact"].join(written["skills_job_dim"], "job_id"),
-            "fact_bridge_skills": written["job_postings_fact"]
-            .join(written["skills_job_dim"], "job_id")
-            .join(written["skills_dim"], "skill_id"),
-        }
-    )
+    fact = written["job_postings_fact"].select("job_id", "company_id")
+    skilled = fact.join(written["skills_job_dim"], "job_id")
+    named = skilled.join(written["skills_dim"].select("skill_id"), "skill_id")
+    # Postings delivered without a company name have no company to join.
+    whole = named.filter("company_id IS NOT NULL").join(written["company_dim"].select("company_id"), "company_id")
+    audit = Q.join_audit({"fact": fact, "fact_bridge": skilled, "fact_bridge_skills": named, "all_tables": whole})
     store.replace("checks", "star_join_audit", audit)
     return Q.row_count_report(written)
 
