@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hiremart.llm.mixture import mix_sources, sized_documents
 from hiremart.llm.near_duplicates import near_duplicate_groups
 from hiremart.llm.packing import pack_documents
-from hiremart.llm.quality import judge_quality
+from hiremart.llm.quality import keep_good_documents
 from hiremart.llm.tokens import tokenizer_spec
 from hiremart.operators.storage import stage
 from hiremart.session import new_run_dir
@@ -26,9 +26,7 @@ def _row_key() -> Column:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the quality rules reject."""
-    judged = judge_quality(docs.withColumn("_key", _row_key()), read_table(spark, sf_dir, "labels"), carry=("_key",))
-    rejected = stage(judged.filter("NOT kept").select("_key").distinct(), new_run_dir(spark, "rejected"))
-    return docs.withColumn("_key", _row_key()).join(rejected, "_key", "left_anti").select(*docs.columns)
+    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.llm.words import Words, chunks, mix
@@ -23,6 +23,8 @@ from hiremart.sources.tables import read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHARES = ("symbols", "capitals", "exclamations", "bars", "sentence_ends", "word_length")
+#: Base rules: fewest words, and most words (in percent) in repeated 8-word windows.
+MIN_WORDS, MAX_REPEATED = 20, 30
 _SCORES = 1000  # steps of the anomaly score that thresholds are chosen from
 
 
@@ -79,6 +81,10 @@ def text_statistics(texts: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     }
 
 
+def _shares(statistics: dict[str, np.ndarray]) -> np.ndarray:
+    return np.stack([statistics[c] for c in SHARES], 1).astype(np.float64)
+
+
 def rule_statistics(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns, the counts, ``base_failed`` and ``shares`` of every row.
 
@@ -91,7 +97,7 @@ def rule_statistics(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
             at = 0
             for part in chunks(batch.column(len(carry))):
                 s = text_statistics(part)
-                shares = np.stack([s[c] for c in SHARES], 1).astype(np.float64)
+                shares = _shares(s)
                 offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * len(SHARES))
                 columns = [c.slice(at, len(part)) for c in batch.columns[:-1]] + [pa.array(s[c], pa.int64()) for c in COUNTS]
                 columns.append(pa.ListArray.from_arrays(offsets, pa.array(shares.ravel())))
@@ -103,7 +109,7 @@ def rule_statistics(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
     return (
         docs.select(*carry, F.col(text).cast("string").alias("_text"))
         .mapInArrow(measure, f"{carried}, {counts}, shares array<double>")
-        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     )
 
 
@@ -175,20 +181,51 @@ def best_threshold(histogram: np.ndarray, clean_loss: float) -> int:
     return int(np.flatnonzero(caught == caught.max())[-1]) if caught.max() > 0 else len(histogram)
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, bad_share: float = 0.03, clean_loss: float = 0.005,
-    key: str = "doc_id", carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """``key``, the ``carry`` columns and statistics of every row, ``anomaly`` (score) and ``kept``.
+@dataclass(frozen=True)
+class QualityModel:
+    """A fitted forest and the anomaly score from which documents are rejected."""
+
+    forest: Forest
+    threshold: float
+
+    def anomaly(self, shares: np.ndarray) -> np.ndarray:
+        return np.round(self.forest.scores(shares) * _SCORES) / _SCORES
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``anomaly`` to rows that have ``shares``."""
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.schema.get_field_index("shares")
+                rows = batch.column(at).flatten().to_numpy().reshape(-1, len(SHARES))
+                yield pa.record_batch([*batch.columns, pa.array(self.anomaly(rows))], [*batch.schema.names, "anomaly"])
+
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        return df.mapInArrow(scored, f"{schema}, anomaly double")
+
+    def accepts(self, text: Column) -> Column:
+        """Whether a text passes the base rules and the forest, from the text alone."""
+
+        @F.arrow_udf("boolean")
+        def accepted(texts: pa.Array) -> pa.Array:
+            found = [np.zeros(0, bool)]
+            for part in chunks(texts):
+                s = text_statistics(part)
+                failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED * s["n_words"])
+                found.append(~failed & (self.anomaly(_shares(s)) < self.threshold))
+            return pa.array(np.concatenate(found))
+
+        return accepted(text.cast("string"))
+
+
+def fit_quality(stats: DataFrame, labels: DataFrame, key: str = "doc_id", fit_rows: int = 20_000, bad_share: float = 0.03, clean_loss: float = 0.005) -> QualityModel:
+    """Fit the forest and its threshold on the labelled rows of ``stats``.
 
     The forest grows on at most ``fit_rows`` labelled documents, ``bad_share``
     of them bad: anomalies must be few to be isolated early.  The threshold
     rests on all labelled documents.  Without labels of both kinds only the
-    base rules decide.  Null keys match no label; repeated rows are judged
-    alike; an empty table gives an empty result.
+    base rules decide.  Null keys match no label.
     """
-    spark = docs.sparkSession
-    stats = stage(rule_statistics(docs, carry=(key, *carry)), new_run_dir(spark, "statistics"))
     verdicts = labels.groupBy(F.col(key).alias("_labelled")).agg(F.min("quality").alias("quality")).filter("quality IS NOT NULL")
     judged = stats.filter(~F.col("base_failed")).join(verdicts, F.col(key) == F.col("_labelled")).select("_labelled", "quality", "shares")
     pools = []
@@ -197,25 +234,33 @@ def judge_quality(
         pools.append(np.array([r.shares for r in chosen.select("shares").collect()]).reshape(-1, len(SHARES)))
     good, bad = pools
     bad = bad[: max(1, round(len(good) * bad_share / (1 - bad_share)))]
-    forest = fit_forest(np.concatenate([good, bad]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("shares")
-            rows = batch.column(at).flatten().to_numpy().reshape(-1, len(SHARES))
-            scores = np.round(forest.scores(rows) * _SCORES) / _SCORES
-            yield pa.record_batch([*batch.columns, pa.array(scores)], [*batch.schema.names, "anomaly"])
-
-    def scored(df: DataFrame) -> DataFrame:
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        return df.mapInArrow(score, f"{schema}, anomaly double")
+    model = QualityModel(fit_forest(np.concatenate([good, bad])), np.inf)
 
     histogram = np.zeros((_SCORES + 1, 2))
     step = F.round(F.col("anomaly") * _SCORES).cast("int").alias("step")
-    for r in scored(judged).groupBy(step, "quality").count().collect():  # two rows for each step at most
+    for r in model.score(judged).groupBy(step, "quality").count().collect():  # two rows for each step at most
         histogram[r["step"], int(r["quality"] != 1)] += r["count"]
-    threshold = best_threshold(histogram, clean_loss) / _SCORES
-    return scored(stats).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < threshold - 0.5 / _SCORES))
+    return QualityModel(model.forest, (best_threshold(histogram, clean_loss) - 0.5) / _SCORES)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key`` and statistics of every row, ``anomaly`` (score) and ``kept``.
+
+    Repeated rows are judged alike; an empty table gives an empty result.
+    """
+    stats = stage(rule_statistics(docs, carry=(key,)), new_run_dir(docs.sparkSession, "statistics"))
+    model = fit_quality(stats, labels, key)
+    return model.score(stats).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    The texts are judged where they are: measuring them again costs less than
+    a join that moves every text.
+    """
+    stats = stage(rule_statistics(docs, carry=(key,)), new_run_dir(docs.sparkSession, "statistics"))
+    return docs.filter(fit_quality(stats, labels, key).accepts(F.col("text")))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

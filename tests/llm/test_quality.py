@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hiremart.llm.quality import COUNTS, best_threshold, fit_forest, judge_quality, text_statistics
+from hiremart.llm.quality import COUNTS, best_threshold, fit_forest, judge_quality, keep_good_documents, text_statistics
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,6 +60,9 @@ def test_held_out_accuracy(spark):
     held_out = [got[i].kept == (i % 10 != 0) for i in range(700, 1500)]
     assert np.mean(held_out) > 0.98
     assert not got[None].kept and got[7777].base_failed
+    good = keep_good_documents(docs, labels)
+    assert good.columns == docs.columns
+    assert sorted(r.doc_id for r in good.collect()) == sorted(i for i, r in got.items() if r.kept)
 
 
 @pytest.mark.parametrize("n", [0, 40])
