@@ -7,6 +7,8 @@ validation) succeeded is the version marked published (an empty
 ``_PUBLISHED`` file) and the view repointed.  Readers never see a
 half-written table, a failed load leaves the previous version readable, and
 a new session finds the newest published version from the markers alone.
+Appended rows go to folders of their own beside the version they extend, so
+an append costs as much as its rows and sessions can append side by side.
 Old versions stay in place; nothing is deleted.
 """
 
@@ -25,6 +27,7 @@ from hiremart.fs import child_names, exists, touch
 from hiremart.fs import rename as rename_path
 
 PUBLISHED = "_PUBLISHED"
+_ADDED = ".add-"
 
 
 def _ident(name: str) -> str:
@@ -75,33 +78,61 @@ class TableStore:
         self._shown[namespace, table] = path
         return self.spark.table(self.qualified(namespace, table))
 
-    def replace(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Full refresh: write a new version and switch readers to it."""
-        return self.point(namespace, table, self.write_version(namespace, table, df, partition_by))
+    def replace(
+        self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Full refresh: write a new version and switch readers to it.
+
+        ``check`` gets the written rows first; if it raises an error, readers
+        keep the previous version.
+        """
+        path = self.write_version(namespace, table, df, partition_by)
+        if check:
+            check(self.spark.read.parquet(path))
+        return self.point(namespace, table, path)
 
     def replace_all(
-        self, tables: Mapping[tuple[str, str], DataFrame], parallel: int = 4
+        self, tables: Mapping[tuple[str, str], DataFrame], parallel: int = 4,
+        check: Callable[[str, DataFrame], None] | None = None,
     ) -> dict[tuple[str, str], DataFrame]:
         """Full refresh of several independent tables.
 
         The writes are submitted as concurrent Spark jobs (small tables leave
         most executors idle when written one by one); each table's view is
         switched only after every write has finished, in order, from this
-        thread.
+        thread.  ``check`` gets each table's name and written rows before that;
+        if it raises an error, no view is switched.
         """
         items = list(tables.items())
+
+        def write(item: tuple[tuple[str, str], DataFrame]) -> str:
+            (namespace, table), df = item
+            path = self.write_version(namespace, table, df)
+            if check:
+                check(table, self.spark.read.parquet(path))
+            return path
+
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            paths = list(pool.map(lambda kv: self.write_version(kv[0][0], kv[0][1], kv[1]), items))
+            paths = list(pool.map(write, items))
         return {key: self.point(key[0], key[1], path) for (key, _), path in zip(items, paths)}
 
-    def latest_published(self, namespace: str, table: str) -> str | None:
-        """Newest version folder carrying the published marker, if any."""
+    def _parts(self, namespace: str, table: str) -> list[str]:
+        """Folder names of the newest published version and of all rows appended to it."""
         folder = f"{self.root}/{namespace}/{table}"
-        versions = sorted(n for n in child_names(self.spark, folder) if n.startswith("v-"))
-        for name in reversed(versions):
-            if exists(self.spark, f"{folder}/{name}/{PUBLISHED}"):
-                return f"{folder}/{name}"
-        return None
+        names = sorted(n for n in child_names(self.spark, folder) if n.startswith("v-"))
+        for version in reversed([n for n in names if _ADDED not in n]):
+            if exists(self.spark, f"{folder}/{version}/{PUBLISHED}"):
+                added = [n for n in names if n.startswith(version + _ADDED)]
+                return [version, *(n for n in added if exists(self.spark, f"{folder}/{n}/{PUBLISHED}"))]
+        return []
+
+    def latest_published(self, namespace: str, table: str) -> str | None:
+        """Path of the newest published rows, if any (a pattern once rows were appended)."""
+        parts = self._parts(namespace, table)
+        if not parts:
+            return None
+        return f"{self.root}/{namespace}/{table}/" + (parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         """The newest published version, whichever session published it."""
@@ -116,11 +147,18 @@ class TableStore:
         return self.latest_published(namespace, table) is not None
 
     def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
-        """INSERT: the next version holds the current rows plus ``df``."""
-        if self.exists(namespace, table):
-            current = self.read(namespace, table)
-            df = current.unionByName(df.select(*current.columns))
-        return self.replace(namespace, table, df)
+        """INSERT: write only the rows of ``df``, next to those the table has.
+
+        A full refresh replaces all rows, also those appended while it ran.
+        """
+        parts = self._parts(namespace, table)
+        if not parts:
+            return self.replace(namespace, table, df)
+        columns = [F.col(_ident(f.name)).cast(f.dataType).alias(f.name) for f in self.read(namespace, table).schema]
+        path = f"{self.root}/{namespace}/{table}/{parts[0]}{_ADDED}{uuid.uuid4().hex}"
+        df.select(*columns).write.mode("errorifexists").parquet(path)
+        touch(self.spark, f"{path}/{PUBLISHED}")
+        return self.read(namespace, table)
 
     def rename(self, namespace: str, old: str, new: str) -> DataFrame:
         """ALTER TABLE ... RENAME TO: the table's folder is renamed (no data is

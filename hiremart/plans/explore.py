@@ -338,6 +338,8 @@ def priority_snapshot_history(
     history = store.replace("history", "priority_snapshots", snapshot_history(None, first, as_of1[:10]))
     pipeline.apply_config_change()
     second = pipeline.refresh(as_of2, delete_missing=True)
+    if as_of2[:10] != as_of1[:10]:
+        return store.append("history", "priority_snapshots", snapshot_history(None, second, as_of2[:10]))
     return store.replace("history", "priority_snapshots", snapshot_history(history, second, as_of2[:10]))
 
 

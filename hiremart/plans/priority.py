@@ -8,13 +8,11 @@ tracks ``priority_lvl``, so re-running a refresh changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.merge import merge_sync, require_unique_keys, update_where, upsert_replace
-from hiremart.operators.storage import TableStore, stage
+from hiremart.operators.storage import TableStore
 from hiremart.plans.upkeep import DEFAULT_AS_OF1, DEFAULT_AS_OF2
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import PRIORITY_ROLES
@@ -77,6 +75,8 @@ class PriorityPipeline:
         self.base = base
         self.root = root
         self.store = TableStore(spark, root)
+        for namespace in ("priority", "staging"):
+            self.store.ensure_namespace(namespace)
         self.fact = read_table(spark, base, "job_postings_fact")
         self.company = read_table(spark, base, "company_dim")
 
@@ -86,19 +86,20 @@ class PriorityPipeline:
 
     def initial_load(self, as_of: str) -> DataFrame:
         rows = snapshot_rows(self.fact, self.company, self.store.read("priority", "priority_roles"), as_of)
-        require_unique_keys(rows, ["job_id"], "priority snapshot")
-        return self.store.replace("priority", "priority_jobs_snapshot", rows)
+        return self.store.replace(
+            "priority", "priority_jobs_snapshot", rows, check=lambda written: require_unique_keys(written, ["job_id"], "priority snapshot")
+        )
 
-    def _staged_source(self, as_of: str, tag: str) -> DataFrame:
+    def _staged_source(self, as_of: str) -> DataFrame:
         cfg = self.store.read("priority", "priority_roles")
         rows = snapshot_rows(self.fact, self.company, cfg, as_of)
-        return stage(rows, f"{self.root}/staging/{tag}-{uuid.uuid4().hex[:12]}")
+        return self.store.replace("staging", "priority_jobs_source", rows)
 
     def apply_config_change(self) -> DataFrame:
         return self.store.replace("priority", "priority_roles", changed_config(self.store.read("priority", "priority_roles")))
 
     def refresh(self, as_of: str, delete_missing: bool) -> DataFrame:
-        source = self._staged_source(as_of, "merge" if delete_missing else "upsert")
+        source = self._staged_source(as_of)
         target = self.store.read("priority", "priority_jobs_snapshot")
         return self.store.replace("priority", "priority_jobs_snapshot", refresh(target, source, delete_missing))
 

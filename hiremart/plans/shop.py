@@ -1,9 +1,9 @@
 """Transactional shop tables to a small star: users, products, order lines.
 
 Dimensions are upserted by key (a changed user or product replaces its row);
-order lines are appended only for orders the fact does not hold yet, so a
-rerun adds nothing.  Line items have no unique key of their own, so
-"already loaded" is decided per order.
+order lines are appended when the fact does not hold them yet, so a rerun adds
+nothing and a line that arrives after its order is still loaded.  Line items
+have no unique key of their own, so whole lines and their copies are compared.
 """
 
 from __future__ import annotations
@@ -37,19 +37,22 @@ def products_dim(part: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """One fact row per line item with the order's user and date and the
-    discounted line total."""
-    o = orders.select(
-        F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("user_id"),
-        F.col("o_orderdate").cast("date").alias("order_date"),
-    )
-    l = lineitem.select(
+def sold_lines(lineitem: DataFrame) -> DataFrame:
+    """Order, product, quantity and discounted total of each line item."""
+    return lineitem.select(
         F.col("l_orderkey").alias("order_id"), F.col("l_linenumber").alias("line_number"),
         F.col("l_partkey").alias("product_id"), F.col("l_quantity").alias("quantity"),
         (F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))).alias("total"),
     )
-    return l.join(o, "order_id").select(
+
+
+def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One fact row per sold line with the user and date of its order."""
+    o = orders.select(
+        F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("user_id"),
+        F.col("o_orderdate").cast("date").alias("order_date"),
+    )
+    return lines.join(o, "order_id").select(
         "order_id", "line_number", "user_id", "product_id", "quantity", "order_date", "total"
     )
 
@@ -59,12 +62,10 @@ def load_shop(store: TableStore, customer: DataFrame, part: DataFrame, orders: D
     for name, fresh, key in (("dim_users", users_dim(customer), "user_id"), ("dim_products", products_dim(part), "product_id")):
         current = store.read("shop", name) if store.exists("shop", name) else None
         out[name] = store.replace("shop", name, fresh if current is None else upsert_replace(current, fresh, [key]))
-    lines = order_lines(orders, lineitem)
+    lines = sold_lines(lineitem)
     if store.exists("shop", "fact_orders"):
-        current = store.read("shop", "fact_orders")
-        new = lines.join(current.select("order_id").distinct(), "order_id", "left_anti")
-        lines = current.unionByName(new.select(*current.columns))
-    out["fact_orders"] = store.replace("shop", "fact_orders", lines)
+        lines = lines.exceptAll(store.read("shop", "fact_orders").select(*lines.columns))
+    out["fact_orders"] = store.append("shop", "fact_orders", order_lines(orders, lines))
     return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.scalars import round_half_away
-from hiremart.operators.merge import apply_latest_versions, delete_where, insert_ignore, update_where, upsert_replace
+from hiremart.operators.merge import apply_latest_versions, delete_where, update_where, upsert_replace
 from hiremart.operators.storage import TableStore, evolve_schema
 from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
@@ -122,10 +122,8 @@ def order_incremental_append(
     store = TableStore(spark, out or new_run_dir(spark, "order_incremental_append"))
     source = recent_orders(orders, as_of, lookback_days)
     if store.exists("sales", "orders_loaded"):
-        target = store.read("sales", "orders_loaded")
-    else:
-        target = spark.createDataFrame([], source.schema)
-    return store.replace("sales", "orders_loaded", insert_ignore(target, source, ["o_orderkey"]))
+        source = source.join(store.read("sales", "orders_loaded").select("o_orderkey"), "o_orderkey", "left_anti")
+    return store.append("sales", "orders_loaded", source)
 
 
 def role_config_evolution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ checkpointed numbering, so their job ids agree.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +101,18 @@ def flat_skill_bridge(spark: SparkSession, base: str) -> DataFrame:
     return flat_bridge(numbered_flat(flat), flat_skills_dim(flat))
 
 
+def require_whole_joins(rows: dict[str, int], with_company: int, bridge: int) -> None:
+    """Raise when a join of the star loses or repeats rows.
+
+    Every bridge row must find its posting and its skill, and every posting
+    that has a company must find it.
+    """
+    expected = {"fact_bridge": bridge, "fact_bridge_skills": bridge, "all_tables": with_company}
+    wrong = {step: (rows[step], n) for step, n in expected.items() if rows[step] != n}
+    if wrong:
+        raise ValueError(f"star joins with unexpected row counts (found, expected): {wrong}")
+
+
 def flat_to_star(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Land the flat extract, write dimensions, fact and bridge, verify the joins,
     and report rows written per table."""
@@ -115,7 +126,8 @@ def flat_to_star(spark: SparkSession, base: str, out: str | None = None) -> Data
     # Postings delivered without a company name have no company to join.
     whole = named.filter("company_id IS NOT NULL").join(written["company_dim"].select("company_id"), "company_id")
     audit = Q.join_audit({"fact": fact, "fact_bridge": skilled, "fact_bridge_skills": named, "all_tables": whole})
-    store.replace("checks", "star_join_audit", audit)
+    audit = store.replace("checks", "star_join_audit", audit)
+    require_whole_joins({r["step"]: r["row_count"] for r in audit.collect()}, skilled.filter("company_id IS NOT NULL").count(), written["skills_job_dim"].count())
     return Q.row_count_report(written)
 
 
@@ -154,7 +166,9 @@ MART_GRAINS = {
 }
 
 
-def _check_grain(df: DataFrame, keys: list[str], name: str) -> None:
+def check_grain(name: str, df: DataFrame) -> None:
+    """Raise when a mart repeats a key of its grain."""
+    keys = MART_GRAINS[name]
     dupes = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
     if dupes:
         raise ValueError(f"{name} is not unique at its grain {keys}")
@@ -176,7 +190,8 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
         {
             ("company_mart", "title_dimensions"): M.title_dimension_of(fact),
             ("company_mart", "location_dimension"): M.location_dimension_of(fact),
-        }
+        },
+        check=check_grain,
     )
     titles = dims[("company_mart", "title_dimensions")]
     locations = dims[("company_mart", "location_dimension")]
@@ -190,17 +205,14 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
         "company_hiring_monthly": ("company_mart", lambda: M.company_hiring_of(fact, short)),
     }
     written = {"title_dimensions": titles, "location_dimension": locations}
-    built = store.replace_all({(namespace, name): build() for name, (namespace, build) in marts.items()})
+    built = store.replace_all({(namespace, name): build() for name, (namespace, build) in marts.items()}, check=check_grain)
     written.update({key[1]: df for key, df in built.items()})
     pipeline = P.PriorityPipeline(spark, base, f"{root}/priority_mart")
     pipeline.seed_config()
-    written["priority_snapshot_load"] = store.replace("priority_mart", "priority_snapshot_load", pipeline.initial_load(P.DEFAULT_AS_OF1))
+    written["priority_snapshot_load"] = pipeline.initial_load(P.DEFAULT_AS_OF1)
     pipeline.apply_config_change()
-    written["priority_config_refresh"] = store.replace(
-        "priority_mart", "priority_config_refresh", pipeline.refresh(P.DEFAULT_AS_OF2, delete_missing=True)
-    )
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda kv: _check_grain(kv[1], MART_GRAINS[kv[0]], kv[0]), written.items()))
+    written["priority_config_refresh"] = pipeline.refresh(P.DEFAULT_AS_OF2, delete_missing=True)
+    check_grain("priority_config_refresh", written["priority_config_refresh"])
     order = list(MART_GRAINS)
     return Q.row_count_report({name: written[name] for name in order})
 

@@ -17,11 +17,12 @@ from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
 from hiremart.sources.tables import read_table
-from hiremart.fs import child_names, exists, touch
+from hiremart.fs import child_names, touch
 from hiremart.operators.storage import PUBLISHED, TableStore
 from hiremart.streaming.sources import stream_table
 
-_T, _S = "_hm_t", "_hm_s"
+#: Marks changes that the base table already holds.
+FOLDED = "_FOLDED"
 
 
 def ingest(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -43,14 +44,14 @@ def apply_newer(target: DataFrame, batch: DataFrame) -> DataFrame:
     as oldest), so late and repeated rows never undo a newer state and
     replaying a batch changes nothing.
     """
-    latest = latest_per_key(batch.select(*FACT_COLUMNS, "extracted_at"), ["job_id"], ["extracted_at"])
-    t = target.withColumn(_T, F.lit(True)).alias("t")
-    s = latest.withColumn(_S, F.lit(True)).alias("s")
-    j = t.join(s, F.col("t.job_id") == F.col("s.job_id"), "full")
-    in_t, in_s = F.col(_T).isNotNull(), F.col(_S).isNotNull()
-    newer = in_s & (~in_t | F.col("t.extracted_at").isNull() | (F.col("s.extracted_at") > F.col("t.extracted_at")))
     cols = [*FACT_COLUMNS, "extracted_at"]
-    return j.select(*[F.when(newer, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
+    latest = latest_per_key(batch.select(*cols), ["job_id"], ["extracted_at"])
+    # Only ids and versions of the state meet the batch; its rows stay where they are.
+    held = target.select("job_id", "extracted_at").join(latest.select("job_id"), "job_id", "left_semi")
+    held = held.groupBy("job_id").agg(F.max("extracted_at").alias("held_at"))
+    newer = F.col("held_at").isNull() | (F.col("extracted_at") > F.col("held_at"))
+    winners = latest.join(held, "job_id", "left").filter(newer).select(*cols)
+    return target.join(winners.select("job_id"), "job_id", "left_anti").select(*cols).unionByName(winners)
 
 
 class SnapshotUpserter:
@@ -63,8 +64,8 @@ class SnapshotUpserter:
     partially combined aggregate when read.  Because that is idempotent, a
     batch replayed after a failure (which writes a second copy of the same
     rows) changes nothing.  A micro-batch costs in proportion to its own
-    size; ``compact()`` folds the log into a new base version when reads get
-    slow.
+    size; ``compact()`` folds the log into a new base version, after which
+    reads skip the folded folders.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -84,24 +85,35 @@ class SnapshotUpserter:
         touch(self.spark, f"{folder}/{PUBLISHED}")
 
     def change_folders(self) -> list[str]:
+        """Complete change folders that the base table does not hold yet."""
         root = f"{self.root}/changes"
-        return [
-            f"{root}/{n}" for n in sorted(child_names(self.spark, root))
-            if n.startswith("batch-") and exists(self.spark, f"{root}/{n}/{PUBLISHED}")
-        ]
-
-    def current(self) -> DataFrame:
+        found = []
+        for name in sorted(n for n in child_names(self.spark, root) if n.startswith("batch-")):
+            files = child_names(self.spark, f"{root}/{name}")
+            if PUBLISHED in files and FOLDED not in files:
+                found.append(f"{root}/{name}")
+        return found
+
+    def _state(self, folders: list[str]) -> DataFrame:
         state = self.store.read("upsert", "base")
-        folders = self.change_folders()
         if folders:
-            changes = self.spark.read.schema(state.schema).parquet(*folders)
-            state = apply_newer(state, changes)
+            state = apply_newer(state, self.spark.read.schema(state.schema).parquet(*folders))
         return state
 
+    def current(self) -> DataFrame:
+        # Folders are listed before the base is read: one folded in between is in the base.
+        return self._state(self.change_folders())
+
     def compact(self) -> DataFrame:
-        """Publish the current state as the new base.  Change folders stay in
-        place (nothing is deleted); re-applying them later is harmless."""
-        return self.store.replace("upsert", "base", self.current())
+        """Publish the current state as the new base and mark its changes as folded.
+
+        Nothing is deleted; a change applied again after a failure is harmless.
+        """
+        folders = self.change_folders()
+        base = self.store.replace("upsert", "base", self._state(folders))
+        for folder in folders:
+            touch(self.spark, f"{folder}/{FOLDED}")
+        return base
 
 
 def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root: str) -> DataFrame:

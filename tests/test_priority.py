@@ -63,3 +63,14 @@ def test_duplicate_snapshot_keys_rejected(spark):
     df = spark.createDataFrame([(1,), (1,)], "job_id bigint")
     with pytest.raises(ValueError):
         require_unique_keys(df, ["job_id"])
+
+
+def test_refresh_run_creates_target_and_staging(spark, sf0001, tmp_path):
+    from hiremart.operators.storage import TableStore
+    from hiremart.plans import priority
+
+    priority.priority_jobs_refresh_run(spark, sf0001, out=str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    for namespace in ("priority", "staging"):
+        assert spark.catalog.databaseExists(store.database(namespace))
+    assert store.exists("staging", "priority_jobs_source")

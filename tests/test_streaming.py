@@ -80,3 +80,22 @@ def test_compaction_keeps_the_state(spark, sf001, tmp_path):
     upserter = s.SnapshotUpserter(spark, root)
     upserter.compact()
     assert spark_rows(upserter.current().select(*fact.columns)) == before
+    assert upserter.change_folders() == []
+
+
+def test_a_late_version_never_wins(spark):
+    from pyspark.sql import functions as F
+
+    from hiremart.sources.schemas import FACT_COLUMNS
+
+    def versions(rows):
+        df = spark.createDataFrame(rows, "job_id long, job_title string, extracted_at string")
+        df = df.withColumn("extracted_at", F.col("extracted_at").cast("timestamp_ntz"))
+        rest = [F.lit(None).cast("string").alias(c) for c in FACT_COLUMNS if c not in ("job_id", "job_title")]
+        return df.select("*", *rest)
+
+    state = versions([(1, "new", "2024-02-01"), (2, "undated", None), (3, "kept", "2024-01-01")])
+    batch = versions([(1, "late", "2024-01-01"), (2, "dated", "2024-01-01"), (4, "first", "2024-01-01"), (4, "second", "2024-01-02")])
+    after = s.apply_newer(state, batch)
+    assert {r.job_id: r.job_title for r in after.collect()} == {1: "new", 2: "dated", 3: "kept", 4: "second"}
+    assert "FullOuter" not in after._jdf.queryExecution().optimizedPlan().toString()

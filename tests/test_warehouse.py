@@ -92,3 +92,32 @@ def test_star_load_rerun_replaces(spark, sf001, tmp_path):
     a = spark_rows(w.star_warehouse_load(spark, sf001, out=str(tmp_path)))
     b = spark_rows(w.star_warehouse_load(spark, sf001, out=str(tmp_path)))
     assert a == b
+
+
+def test_lost_star_rows_are_reported():
+    rows = {"fact": 9, "fact_bridge": 5, "fact_bridge_skills": 5, "all_tables": 4}
+    w.require_whole_joins(rows, with_company=4, bridge=5)
+    with pytest.raises(ValueError, match="all_tables"):
+        w.require_whole_joins(rows, with_company=5, bridge=5)
+
+
+def test_a_bad_mart_is_never_visible(spark, tmp_path):
+    from hiremart.operators.storage import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    months = spark.createDataFrame([(1,), (2,)], "month_start_date int")
+    store.replace_all({("m", "month_dimension"): months}, check=w.check_grain)
+    with pytest.raises(ValueError, match="month_dimension"):
+        store.replace_all({("m", "month_dimension"): months.unionByName(months)}, check=w.check_grain)
+    assert store.read("m", "month_dimension").count() == 2
+
+
+def test_appends_write_only_new_rows(spark, tmp_path):
+    from hiremart.operators.storage import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    for n in range(3):
+        table = store.append("m", "t", spark.createDataFrame([(n,)], "x long"))
+    folders = [p for p in (tmp_path / "m" / "t").iterdir() if p.is_dir()]
+    assert sorted(r.x for r in table.collect()) == [0, 1, 2]
+    assert sorted(spark.read.parquet(str(p)).count() for p in folders) == [1, 1, 1]
