@@ -88,13 +88,13 @@ def build_dimension(
     return numbered.select(id_col, *natural_keys)
 
 
-def extend_dimension(
+def unseen_members(
     existing: DataFrame,
     incoming: DataFrame,
     natural_keys: Sequence[str],
     id_col: str,
 ) -> DataFrame:
-    """Keep existing ids and number unseen keys after the current maximum."""
+    """Natural keys that ``existing`` lacks, numbered after its greatest id."""
     new_keys = (
         incoming.select(*natural_keys)
         .dropna(how="any")
@@ -103,5 +103,15 @@ def extend_dimension(
     )
     start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     numbered = number_rows(new_keys, list(natural_keys), id_col="_hm_local")
-    added = numbered.select((start + F.col("_hm_local")).alias(id_col), *natural_keys)
+    return numbered.select((start + F.col("_hm_local")).alias(id_col), *natural_keys)
+
+
+def extend_dimension(
+    existing: DataFrame,
+    incoming: DataFrame,
+    natural_keys: Sequence[str],
+    id_col: str,
+) -> DataFrame:
+    """Keep existing ids and number unseen keys after the current maximum."""
+    added = unseen_members(existing, incoming, natural_keys, id_col)
     return existing.select(id_col, *natural_keys).unionByName(added)
