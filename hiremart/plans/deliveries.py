@@ -16,6 +16,7 @@ from hiremart.operators.numbering import build_dimension, unseen_members
 from hiremart.operators.storage import TableStore, append_rows
 from hiremart.plans.checks import star_orphans
 from hiremart.plans.listings import clean_listing_rows
+from hiremart.plans.warehouse import FLAT_TOKENS, flat_bridge, flat_fact, numbered_flat
 from hiremart.session import new_run_dir
 from hiremart.sources.files import read_csv_inferred, read_csv_typed, write_csv
 from hiremart.sources.schemas import SALARY_LISTINGS, TABLES
@@ -64,8 +65,52 @@ def column_report(name: str, loaded: DataFrame, detected: DataFrame) -> DataFram
     return reduce(DataFrame.unionByName, counts)
 
 
+def add_members(store: TableStore, table: str, rows: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Give the values of ``key`` that a dimension lacks the next ids; no id changes."""
+    if not store.exists("star", table):
+        return store.replace("star", table, build_dimension(rows, [key], id_col))
+    return store.append("star", table, unseen_members(store.read("star", table), rows, [key], id_col))
+
+
+def load_delivery(store: TableStore, lines: DataFrame, delivery: str) -> None:
+    """Add one delivery of flat lines to the star.
+
+    Every appended row names its delivery, and each table is looked at by itself:
+    a load that broke off goes on where it stopped, a finished one adds nothing.
+    """
+
+    def lacks(namespace: str, table: str) -> bool:
+        return not store.exists(namespace, table) or store.read(namespace, table).filter(F.col("delivery") == delivery).isEmpty()
+
+    if lacks("landing", "lines"):
+        start = store.read("landing", "lines").agg(F.coalesce(F.max("job_id"), F.lit(0))).first()[0] if store.exists("landing", "lines") else 0
+        numbered = numbered_flat(lines).withColumns({"job_id": F.col("job_id") + start, "delivery": F.lit(delivery)})
+        store.append("landing", "lines", numbered)
+    landed = store.read("landing", "lines").filter(F.col("delivery") == delivery)
+    if lacks("star", "job_postings_fact"):
+        companies = add_members(store, "company_dim", landed, "company_name", "company_id")
+        store.append("star", "job_postings_fact", flat_fact(landed, companies).withColumn("delivery", F.lit(delivery)))
+    if lacks("star", "skills_job_dim"):
+        skills = add_members(store, "skills_dim", landed.select(F.explode("skill_tokens").alias("skill")), "skill", "skill_id")
+        store.append("star", "skills_job_dim", flat_bridge(landed, skills).withColumn("delivery", F.lit(delivery)))
+
+
 # ------------------------------------------------------------------ jobs
 
+def flat_star_incremental_load(
+    spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, out: str | None = None
+) -> DataFrame:
+    """Load the flat extract into the star in two deliveries, before and from
+    ``cutoff``, and count the postings of every company and skill."""
+    store = TableStore(spark, out or new_run_dir(spark, "flat_star_incremental_load"))
+    flat = read_table(spark, base, "job_postings_flat")
+    load_delivery(store, flat.filter(in_first_delivery(cutoff)), f"before {cutoff}")
+    load_delivery(store, flat.filter(~in_first_delivery(cutoff)), f"from {cutoff}")
+    postings = store.read("star", "job_postings_fact").select("job_id", "company_id")
+    skilled = postings.join(store.read("star", "skills_job_dim").select("job_id", "skill_id"), "job_id")
+    return skilled.groupBy("company_id", "skill_id").agg(F.count(F.lit(1)).alias("posting_count"))
+
+
 def company_consolidation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge companies whose names differ only in case or outer spaces, and move
     their postings to the smallest id.  Writes the id map and the moved postings."""
@@ -202,3 +247,16 @@ SELECT COALESCE(strftime(posted_date, '%Y-%m'), 'undated') AS delivery, COUNT(*)
        COUNT(DISTINCT company) AS company_count
 FROM salary_listings GROUP BY 1
 """
+
+FLAT_STAR_INCREMENTAL_LOAD_SQL = f"""
+WITH c AS ({COMPANY_MART_REBUILD_INCREMENTAL_SQL}), t AS (
+  SELECT company_name, COALESCE(job_posted_date < TIMESTAMP '2023-07-01', FALSE) AS early,
+         unnest(list_distinct({FLAT_TOKENS})) AS skill
+  FROM job_postings_flat
+), s AS (
+  SELECT skill, ROW_NUMBER() OVER (ORDER BY early DESC, skill) AS skill_id
+  FROM (SELECT skill, BOOL_OR(early) AS early FROM t GROUP BY skill)
+)
+SELECT company_id, skill_id, COUNT(*) AS posting_count
+FROM t JOIN s USING (skill) LEFT JOIN c USING (company_name) GROUP BY ALL
+"""

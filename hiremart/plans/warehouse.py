@@ -178,13 +178,13 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
     """Load and verify the star, then write the flat, skill, priority and company
     marts into their own namespaces and report rows per written mart.
 
-    Marts are computed from the delivered tables read with their declared
-    schemas, so each mart equals its stand-alone definition.
+    Marts are computed from the loaded star, which has no unnamed skills.
     """
     root = out or new_run_dir(spark, "warehouse_mart_build")
     store = TableStore(spark, root)
     star_warehouse_load(spark, base, out=f"{root}/star")
-    star = load_star(spark, base)
+    loaded = TableStore(spark, f"{root}/star")
+    star = Star(*[loaded.read("warehouse", n) for n in ["job_postings_fact", "company_dim", "skills_dim", "skills_job_dim"]])
     fact = star.fact
     dims = store.replace_all(
         {
@@ -219,7 +219,7 @@ def warehouse_mart_build(spark: SparkSession, base: str, out: str | None = None)
 
 # --------------------------- SQL definitions (DuckDB dialect), used in tests
 
-_TOKENS = """list_filter(list_transform(string_split(translate(job_skills, '[]''', ''), ','), lambda x: trim(x)), lambda x: x <> '')"""
+FLAT_TOKENS = """list_filter(list_transform(string_split(translate(job_skills, '[]''', ''), ','), lambda x: trim(x)), lambda x: x <> '')"""
 
 FLAT_COMPANY_DIMENSION_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY company_name) AS company_id, company_name
@@ -228,17 +228,17 @@ FROM (SELECT DISTINCT company_name FROM job_postings_flat WHERE company_name IS
 
 FLAT_SKILLS_DIMENSION_SQL = f"""
 SELECT ROW_NUMBER() OVER (ORDER BY skill) AS skill_id, skill
-FROM (SELECT DISTINCT unnest({_TOKENS}) AS skill FROM job_postings_flat)
+FROM (SELECT DISTINCT unnest({FLAT_TOKENS}) AS skill FROM job_postings_flat)
 """
 
 FLAT_TO_STAR_SQL = f"""
 SELECT 'company_dim' AS table_name, COUNT(DISTINCT company_name) AS row_count FROM job_postings_flat
 UNION ALL
-SELECT 'skills_dim', COUNT(*) FROM (SELECT DISTINCT unnest({_TOKENS}) FROM job_postings_flat)
+SELECT 'skills_dim', COUNT(*) FROM (SELECT DISTINCT unnest({FLAT_TOKENS}) FROM job_postings_flat)
 UNION ALL
 SELECT 'job_postings_fact', COUNT(*) FROM job_postings_flat
 UNION ALL
-SELECT 'skills_job_dim', CAST(COALESCE(SUM(len(list_distinct({_TOKENS}))), 0) AS BIGINT) FROM job_postings_flat
+SELECT 'skills_job_dim', CAST(COALESCE(SUM(len(list_distinct({FLAT_TOKENS}))), 0) AS BIGINT) FROM job_postings_flat
 """
 
 STAR_WAREHOUSE_LOAD_SQL = """
@@ -253,7 +253,8 @@ WAREHOUSE_MART_BUILD_SQL = "\nUNION ALL\n".join(
     for name, sql in [
         ("flat_posting_mart", M.FLAT_POSTING_MART_SQL),
         ("month_dimension", M.MONTH_DIMENSION_SQL),
-        ("skill_demand_monthly", M.SKILL_DEMAND_MONTHLY_SQL),
+        ("skill_demand_monthly", f"""SELECT * FROM ({M.SKILL_DEMAND_MONTHLY_SQL})
+          WHERE skill_id IN (SELECT skill_id FROM skills_dim WHERE skills IS NOT NULL)"""),
         ("priority_snapshot_load", P.PRIORITY_SNAPSHOT_LOAD_SQL),
         ("priority_config_refresh", P.PRIORITY_CONFIG_REFRESH_SQL),
         ("title_dimensions", M.TITLE_DIMENSIONS_SQL),

@@ -77,6 +77,10 @@ POSTING_UPDATES = T.StructType(
     list(JOB_POSTINGS_FACT.fields) + [T.StructField("extracted_at", T.TimestampNTZType())]
 )
 
+POSTING_WITHDRAWALS = T.StructType(
+    [T.StructField("job_id", T.LongType()), T.StructField("withdrawn_at", T.TimestampNTZType())]
+)
+
 PIPELINE_LOGS = T.StructType(
     [
         T.StructField("log_file", T.StringType()),
@@ -129,6 +133,7 @@ TABLES = {
     "job_postings_flat": JOB_POSTINGS_FLAT,
     "priority_roles": PRIORITY_ROLES,
     "posting_updates": POSTING_UPDATES,
+    "posting_withdrawals": POSTING_WITHDRAWALS,
     "pipeline_logs": PIPELINE_LOGS,
     "salary_listings": SALARY_LISTINGS,
     "orders": ORDERS,

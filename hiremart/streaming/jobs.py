@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.windows import latest_per_key
 from hiremart.session import new_run_dir
-from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES
+from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES, POSTING_WITHDRAWALS
 from hiremart.sources.tables import read_table
 from hiremart.fs import child_names, touch
 from hiremart.operators.storage import PUBLISHED, TableStore
@@ -130,6 +130,16 @@ def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root:
     return upserter.current().select(*FACT_COLUMNS)
 
 
+def without_withdrawn(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Drop postings withdrawn at or after the extraction of their version.
+
+    A version without ``extracted_at`` is older than any withdrawal.
+    """
+    last = withdrawals.groupBy("job_id").agg(F.max("withdrawn_at").alias("withdrawn_at"))
+    reopened = F.coalesce(F.col("extracted_at") > F.col("withdrawn_at"), F.lit(False))
+    return postings.join(last, "job_id", "left").filter(F.col("withdrawn_at").isNull() | reopened).select(*postings.columns)
+
+
 def error_counts_stream(stream: DataFrame, root: str, pattern: str = "ERROR") -> DataFrame:
     """Running count of lines containing ``pattern`` per file.  The aggregate
     state lives in the checkpoint; each batch publishes the full result as a
@@ -175,6 +185,20 @@ def stream_snapshot_upsert(spark: SparkSession, base: str, out: str | None = Non
     return upsert_stream(spark, fact, stream_table(spark, base, "posting_updates"), root)
 
 
+def stream_snapshot_sync(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Keep the postings current from the update and withdrawal streams.
+
+    Both streams only add to what was received, each row once, and the table follows
+    from that, so order, batches, repeats and restarts don't matter.
+    """
+    root = out or new_run_dir(spark, "stream_snapshot_sync")
+    fact = read_table(spark, base, "job_postings_fact")
+    upsert_stream(spark, fact, stream_table(spark, base, "posting_updates"), root)
+    ingest(stream_table(spark, base, "posting_withdrawals"), f"{root}/withdrawals", f"{root}/withdrawals-checkpoint")
+    withdrawals = spark.read.schema(POSTING_WITHDRAWALS).parquet(f"{root}/withdrawals")
+    return without_withdrawn(SnapshotUpserter(spark, root).current(), withdrawals).select(*FACT_COLUMNS)
+
+
 def stream_log_monitor(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Running count of ERROR lines per log file from the log stream."""
     root = out or new_run_dir(spark, "stream_log_monitor")
@@ -188,3 +212,14 @@ STREAM_POSTING_INGEST_SQL = "SELECT * FROM posting_updates"
 STREAM_LOG_MONITOR_SQL = """
 SELECT log_file, COUNT(*) AS error_lines FROM pipeline_logs WHERE contains(line, 'ERROR') GROUP BY log_file
 """
+
+STREAM_SNAPSHOT_SYNC_SQL = f"""
+WITH v AS (
+  SELECT {", ".join(FACT_COLUMNS)}, extracted_at FROM posting_updates
+  UNION ALL SELECT {", ".join(FACT_COLUMNS)}, TIMESTAMP '0001-01-01' FROM job_postings_fact
+), newest AS (
+  SELECT * FROM v QUALIFY ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY extracted_at DESC) = 1
+)
+SELECT {", ".join(FACT_COLUMNS)} FROM newest n
+WHERE NOT EXISTS (SELECT 1 FROM posting_withdrawals w WHERE w.job_id = n.job_id AND w.withdrawn_at >= n.extracted_at)
+"""
