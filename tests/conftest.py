@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "job_postings_fact", "company_dim", "skills_dim", "skills_job_dim", "job_postings_flat",
-    "priority_roles", "posting_updates", "pipeline_logs", "salary_listings", "orders",
+    "priority_roles", "posting_updates", "posting_withdrawals", "pipeline_logs", "salary_listings", "orders",
     "customer", "part", "lineitem",
 ]
 

@@ -4,9 +4,12 @@ import pytest
 
 from hiremart.plans import deliveries as d
 from hiremart.plans import signals as s
+from hiremart.plans import refresh
 from hiremart.plans.logs import log_rows_loaded
 from hiremart.plans.upkeep import posting_upsert_latest
 from hiremart.sources.schemas import FACT_COLUMNS, JOB_POSTINGS_FACT, POSTING_UPDATES
+from hiremart.sources.tables import read_table
+from hiremart.streaming import jobs
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
 
 CASES = [
@@ -14,6 +17,8 @@ CASES = [
     (d.company_mart_rebuild_incremental, d.COMPANY_MART_REBUILD_INCREMENTAL_SQL),
     (d.job_board_union, d.JOB_BOARD_UNION_SQL),
     (d.listing_json_intake, d.LISTING_JSON_INTAKE_SQL),
+    (d.flat_star_incremental_load, d.FLAT_STAR_INCREMENTAL_LOAD_SQL),
+    (jobs.stream_snapshot_sync, jobs.STREAM_SNAPSHOT_SYNC_SQL),
     (s.other_roles_trend, s.OTHER_ROLES_TREND_SQL),
     (s.posting_headlines, s.POSTING_HEADLINES_SQL),
     (s.priority_role_spikes, s.PRIORITY_ROLE_SPIKES_SQL),
@@ -79,3 +84,18 @@ def test_current_versions_are_the_upserted_table(spark, scale):
     base = data_dir(scale)
     current = s.posting_version_history(spark, base).filter("is_current").select(*FACT_COLUMNS)
     assert spark_rows(current) == spark_rows(posting_upsert_latest(spark, base).select(*FACT_COLUMNS))
+
+
+def test_a_loaded_delivery_is_recognized(spark, odd, tmp_path):
+    first = spark_rows(d.flat_star_incremental_load(spark, odd, out=str(tmp_path)))
+    assert spark_rows(d.flat_star_incremental_load(spark, odd, out=str(tmp_path))) == first
+
+
+def test_daily_refresh_counts_changes_once(spark, sf001, tmp_path):
+    old, new = read_table(spark, sf001, "job_postings_fact"), posting_upsert_latest(spark, sf001)
+    inserted = new.join(old, "job_id", "left_anti").count()
+    report = {r[0]: tuple(r)[1:] for r in refresh.warehouse_daily_refresh(spark, sf001, out=str(tmp_path)).collect()}
+    assert report["job_postings_fact"] == (new.count(), inserted, old.exceptAll(new).count(), 0)
+    assert report["flat_posting_mart"][:2] == (new.count(), inserted)
+    again = {r[0]: tuple(r)[1:] for r in refresh.warehouse_daily_refresh(spark, sf001, out=str(tmp_path)).collect()}
+    assert again == {name: (row[0], 0, 0, 0) for name, row in report.items()}
