@@ -5,7 +5,8 @@ Each element is known by its path.  Its occurrence vector (how often it is on
 which page) is summed up as one number; elements with equal numbers form an
 equivalence class, and classes that cover most of the host's pages nest, by
 path, into the template.  Of the slots between template elements, the one that
-holds the article is extracted.
+holds the article is extracted.  Tags and names mark side elements, but one
+that holds the article, such as a form around the page, only wraps it.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +42,8 @@ SIDE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice notices notification popup promo related replies reply respond search share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, words for text that can outgrow the article.
+LONG_SIDE_WORDS = frozenset("comment comments disqus related replies reply respond".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -49,20 +53,45 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Frame:
-    """An open framing element."""
+    """An open framing element.
+
+    ``side`` is 0 for none, 1 for a form or a name that marks side elements, 2
+    for a name that marks long ones and 3 for a tag.
+    """
 
     tag: str
     path: int
-    side: bool
+    side: int
+    article: bool
+
+
+class Element(NamedTuple):
+    """What pages have at one path.
+
+    ``chars`` counts the text with no other side element around it within this
+    one.  ``single`` elements occur once a page; the text of ``repeated`` ones
+    is the same on all pages.
+    """
+
+    path: int
+    parent: int
+    depth: int
     article: bool
+    side: int
+    chars: int
+    single: bool
+    repeated: bool
 
 
-def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
+def _side(tag: str, attributes: str, in_article: bool) -> int:
+    if tag == "form":
+        return 1
     if tag in SIDE_TAGS or (tag == "header" and not in_article):
-        return True
+        return 3
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(w.lower() in SIDE_WORDS for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
+        return 0
+    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+    return 2 if words & LONG_SIDE_WORDS else int(bool(words & SIDE_WORDS))
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[Frame, ...], str | None]]:
@@ -104,91 +133,143 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[Frame, ...], str | None]]:
                     frames = frames[:i]
                     break
         elif tag in FRAME_TAGS:
-            above = frames[-1] if frames else Frame("", 0, False, False)
+            above = frames[-1] if frames else Frame("", 0, 0, False)
             names = " ".join(sorted(m[0] or m[1] or m[2] for m in _NAMES.findall(attributes)))
             path = zlib.crc32(f"{tag} {re.sub(r'[0-9]+', '#', names)}".encode(), above.path)
-            side = above.side or _is_side(tag, attributes, above.article)
-            frames = (*frames, Frame(tag, path, side, above.article or tag == "article"))
+            frames = (*frames, Frame(tag, path, _side(tag, attributes, above.article), above.article or tag == "article"))
             yield frames, None
     if text := block():
         yield frames, text
 
 
-def outline(page: str) -> dict[int, tuple[int, bool, int, int]]:
-    """For each path outside side elements: depth, is an article, occurrences, characters."""
-    found: dict[int, list[int]] = {}
-    for frames, text in text_blocks(page):
-        if frames and frames[-1].side:
-            continue
+def outline(blocks: Iterable[tuple[tuple[Frame, ...], str | None]]) -> dict[int, list[int]]:
+    """For each path: parent, depth, is an article, side, occurrences, characters and a digest of the text.
+
+    Path 0 is the whole page.
+    """
+    found: dict[int, list[int]] = {0: [0, 0, False, 0, 1, 0, 0]}
+    for frames, text in blocks:
         if text is None:
-            entry = found.setdefault(frames[-1].path, [len(frames), frames[-1].tag in ("article", "main"), 0, 0])
-            entry[2] += 1
-        else:
-            for frame in frames:
-                found[frame.path][3] += len(text)
-    return {path: tuple(x) for path, x in found.items()}
+            last = frames[-1]
+            parent = frames[-2].path if len(frames) > 1 else 0
+            found.setdefault(last.path, [parent, len(frames), last.tag in ("article", "main"), last.side, 0, 0, 0])[4] += 1
+            continue
+        digest = zlib.crc32(text.encode("utf-8", "replace"))
+        for frame in (*reversed(frames), None):
+            entry = found[frame.path if frame else 0]
+            entry[5] += len(text)
+            entry[6] = (31 * entry[6] + digest) & 0xFFFFFFFF
+            if frame and frame.side:
+                break
+    return found
 
 
-def article_slot(elements: list[tuple[int, int, bool, int]]) -> int:
-    """The path of the element that holds the article: (path, depth, article, characters).
+def _wrapper(elements: dict[int, Element], chains: dict[int, list[Element]]) -> Element | None:
+    """The side element that holds the article, if one does.
 
-    An article element with a fair part of the text wins; otherwise the
-    deepest element that still holds most of it.  0 stands for the whole page.
+    With an article element outside all side elements, only those within it
+    can.  The others must hold more than all text outside side elements.
     """
-    most = max((x[3] for x in elements), default=0)
-    fits = [x for x in elements if x[3] > 0 and x[3] >= (0.2 if x[2] else 0.6) * most]
-    return max(fits, key=lambda x: (x[2], x[1] if not x[2] else -x[1], x[3]), default=(0,))[0]
+    shown = [e for e in elements.values() if e.article and not any(x.side for x in chains[e.path])]
+    sides = [e for e in elements.values() if e.side and e.chars and (not shown or any(x in shown for x in chains[e.path]))]
+    outside = max((e.chars for e in shown), default=elements[0].chars)
+    holders = {next(x.path for x in chains[e.path] if x.side) for e in elements.values() if e.article and e.chars and e not in shown}
+    alike = all(e.repeated for e in elements.values() if e.chars)
+
+    def fits(e: Element) -> bool:
+        if e.chars <= outside * (10 if e.side > 1 else 1):
+            return False
+        # Menus and footers are the same on all pages; on a single page their tag must do.
+        return e.path in holders or not (e.side == 3 if alike else e.repeated)
+
+    return max(filter(fits, sides), key=lambda e: (e.path in holders, e.chars), default=None)
+
 
+def article_slot(found: Iterable[Element]) -> tuple[int, list[int]]:
+    """The path of the element that holds the article, and the side elements that only wrap it.
 
-def extract_text(page: str, slot: int | None) -> str:
+    An article element with a fair part of the text wins; otherwise the
+    deepest element that still holds most of it.  0 stands for the whole page.
+    """
+    elements = {e.path: e for e in found}
+    chains: dict[int, list[Element]] = {}
+    for e in sorted(elements.values(), key=lambda e: e.depth):
+        chains[e.path] = [e, *(chains[e.parent] if e.path else [])]
+    wrapper = _wrapper(elements, chains)
+    wrappers = [e.path for e in chains[wrapper.path] if e.side] if wrapper else []
+    chars = {e.path: e.chars for e in elements.values()}
+    for path in wrappers:
+        for e in chains[path][1:]:
+            chars[e.path] += chars[path]
+            if e.side:
+                break
+    shown = [e for e in elements.values() if chars[e.path] and not any(x.side and x.path not in wrappers for x in chains[e.path])]
+    fits = [e for e in shown if e.single and chars[e.path] >= (0.2 if e.article else 0.6) * chars[0]]
+    best = max(fits, key=lambda e: (e.article, -e.depth if e.article else e.depth, chars[e.path]), default=elements[0])
+    return best.path, wrappers
+
+
+def extract_text(page: str, slot: int | None, wrappers: Collection[int] = ()) -> str:
     """Text of the slot without side elements, one line for each block.
 
-    A page without that slot is its own template.
+    A page without that slot, or without text in it, is its own template.
     """
     blocks = list(text_blocks(page))
-    if slot and not any(text is None and frames[-1].path == slot for frames, text in blocks):
-        slot = None
-    if slot is None:
-        slot = article_slot([(p, d, a, chars) for p, (d, a, n, chars) in outline(page).items() if n == 1])
-    return "\n".join(
-        text for frames, text in blocks if text and not (frames and frames[-1].side) and (not slot or any(f.path == slot for f in frames))
-    )
+
+    def text_of(slot: int, wrappers: Collection[int]) -> str:
+        return "\n".join(
+            text
+            for frames, text in blocks
+            if text and not any(f.side and f.path not in wrappers for f in frames) and (not slot or any(f.path == slot for f in frames))
+        )
+
+    if slot is not None and (text := text_of(slot, wrappers)):
+        return text
+    own = outline(blocks).items()
+    return text_of(*article_slot(Element(path, *x[:4], x[5], x[4] == 1, True) for path, x in own))
 
 
 def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
-    """``host`` and ``slot`` (path of the article's element) of each host with a template."""
+    """``host``, ``slot`` (path of the article's element) and ``wrappers`` (side elements around it) of each host with a template."""
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, host, page in zip(*(batch.column(i) for i in range(3))):
                 key, host = key.as_py(), host.as_py()
-                rows.append((host, key, 0, 0, False, 1, 0))
-                rows += ((host, key, path, *entry) for path, entry in outline(page.as_py()).items())
-            columns = list(zip(*rows)) or [[]] * 7
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "page", "path", "depth", "article", "n", "chars"])
+                rows += ((host, key, path, *entry) for path, entry in outline(text_blocks(page.as_py())).items())
+            columns = list(zip(*rows)) or [[]] * 10
+            kinds = (pa.string(), *[pa.int64()] * 3, pa.int32(), pa.bool_(), pa.int32(), *[pa.int64()] * 3)
+            names = ["host", "page", "path", "parent", "depth", "article", "side", "n", "chars", "digest"]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     found = pages.select("page", "host", "html").mapInArrow(
-        outlines, "host string, page long, path long, depth int, article boolean, n long, chars long"
+        outlines,
+        "host string, page long, path long, parent long, depth int, article boolean, side int, n long, chars long, digest long",
     )
-    elements = found.groupBy("host", "path", "depth", "article").agg(
+    elements = found.groupBy("host", "path").agg(
+        *(F.min(c).alias(c) for c in ("parent", "depth", "article", "side")),
         F.count(F.lit(1)).alias("pages"),
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
         F.max("n").alias("most"),
         F.sum("chars").alias("chars"),
+        (F.min("digest") == F.max("digest")).alias("repeated"),
     )
     host, alike = Window.partitionBy("host"), Window.partitionBy("host", "vector")
     template = (
         elements.withColumn("all", F.max("pages").over(host))
-        .withColumn("class_size", F.count(F.lit(1)).over(alike))
-        .filter((F.col("pages") >= support * F.col("all")) & (F.col("all") > 1) & (F.col("class_size") > 1))
-        .filter((F.col("most") == 1) & (F.col("path") != 0))
+        .withColumn("single", (F.col("most") == 1) & (F.count(F.lit(1)).over(alike) > 1))
+        .filter((F.col("pages") >= support * F.col("all")) & (F.col("all") > 1))
     )
-    share = F.col("chars") / F.greatest(F.lit(1), F.max("chars").over(host))
-    fits = template.withColumn("share", share).filter((F.col("chars") > 0) & (F.col("share") >= F.when(F.col("article"), 0.2).otherwise(0.6)))
-    order = F.struct("article", F.when(F.col("article"), -F.col("depth")).otherwise(F.col("depth")), "chars", "path")
-    return fits.groupBy("host").agg(F.max_by("path", order).alias("slot"))
+    hosts = template.groupBy("host").agg(F.collect_list(F.struct(*Element._fields)).alias("elements"))
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [article_slot(Element(**e) for e in elements) for elements in batch.column(1).to_pylist()]
+            slot, wrappers = pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column(0), slot, wrappers], ["host", "slot", "wrappers"])
+
+    return hosts.mapInArrow(slots, "host string, slot long, wrappers array<long>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -210,11 +291,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract_text(page.as_py(), slot.as_py()) for page, slot in zip(batch.column(2), batch.column(3))]
+            texts = [extract_text(page.as_py(), slot.as_py(), wrappers.as_py() or ()) for page, slot, wrappers in zip(*batch.columns[2:])]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot")
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "wrappers")
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")
 
 

@@ -28,6 +28,37 @@ def test_layouts(spark):
         assert r.text == odd.get(r.page_id, TEXT.replace("Title", f"Title {r.page_id}")), (r.page_id, r.url)
 
 
+def _texts(spark, layouts, n=6):
+    """Texts of ``n`` pages for each layout and of a lone page, with # replaced by the page's number."""
+    rows = [(i, f"http://{k}.example/{i}", p.replace("#", str(i) * 3)) for k, p in enumerate(layouts) for i in range(1, n + 1)]
+    rows += [(i, f"http://lone{k}.example/", p.replace("#", "777")) for k, p in enumerate(layouts) for i in [7]]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [{r.text.replace(str(r.page_id) * 3, "#") for r in got if r.url.startswith((f"http://{k}.", f"http://lone{k}."))} for k in range(len(layouts))]
+
+
+def test_wrappers_that_look_like_side_elements(spark):
+    side, article = "".join(SIDES), ARTICLE.replace("Title", "Title #")
+    layouts = [
+        HEAD + f"<form id=aspnetForm>{side}<article>{article}</article>{side}</form>",
+        HEAD + f"<form id=aspnetForm>{side}<div id=text>{article}</div>{side}</form>",
+        HEAD + f"{side}<div class='content has-sidebar'><article>{article}</article>{side}</div>",
+        HEAD + f"<main><div class='content has-sidebar'>{article}{side}</div></main>",
+        HEAD + f"<form><div class='content has-sidebar comments-open'>{article}</div></form>{side}",
+    ]
+    assert _texts(spark, layouts) == [{TEXT.replace("Title", "Title #")}] * len(layouts)
+
+
+def test_side_elements_that_outgrow_the_article(spark):
+    comments = "<section class=comments>" + "<article><p>Reader # likes it</article>" * 8 + "</section>"
+    layouts = [
+        HEAD + f"<main><div>{ARTICLE}</div>{comments}</main>",
+        HEAD + f"<div>{ARTICLE}</div>{comments}",
+        HEAD + "<article></article><div class=ad>Buy # now</div><footer>Site</footer>",
+        HEAD + "<nav>Home</nav><footer>Site</footer>",
+    ]
+    assert _texts(spark, layouts) == [{TEXT}, {TEXT}, {""}, {""}]
+
+
 def test_single_page_is_its_own_template():
     assert extract_text(HEAD + "".join(SIDES) + f"<article>{ARTICLE}", None) == TEXT
     assert extract_text("<script>never closed", None) == ""
