@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -186,10 +186,11 @@ def _wrapper(elements: dict[int, Element], chains: dict[int, list[Element]]) ->
 
 
 def article_slot(found: Iterable[Element]) -> tuple[int, list[int]]:
-    """The path of the element that holds the article, and the side elements that only wrap it.
+    """The path of the element that holds the article, and the side elements that only wrap it, innermost first.
 
-    An article element with a fair part of the text wins; otherwise the
-    deepest element that still holds most of it.  0 stands for the whole page.
+    Article elements with a fair part of the text win; otherwise it is the
+    deepest element around all text that isn't the same on every page.  0
+    stands for the whole page.
     """
     elements = {e.path: e for e in found}
     chains: dict[int, list[Element]] = {}
@@ -204,23 +205,38 @@ def article_slot(found: Iterable[Element]) -> tuple[int, list[int]]:
             if e.side:
                 break
     shown = [e for e in elements.values() if chars[e.path] and not any(x.side and x.path not in wrappers for x in chains[e.path])]
-    fits = [e for e in shown if e.single and chars[e.path] >= (0.2 if e.article else 0.6) * chars[0]]
-    best = max(fits, key=lambda e: (e.article, -e.depth if e.article else e.depth, chars[e.path]), default=elements[0])
+    articles = [e for e in shown if e.article and chars[e.path] >= 0.2 * chars[0]]
+    if articles:
+        around = set.intersection(*({x.path for x in chains[e.path]} for e in articles))
+    else:
+        fresh = dict(chars)
+        for e in (x for x in shown if x.repeated):
+            # The elements around it whose text includes its own.
+            outer = [] if e.side else chains[e.path][1:]
+            outer = outer[: next((i + 1 for i, x in enumerate(outer) if x.side), len(outer))]
+            if not any(x.repeated for x in outer):
+                for x in chains[e.path]:
+                    fresh[x.path] -= e.chars
+        fresh = fresh if fresh[0] else chars
+        around = {e.path for e in shown if fresh[e.path] == fresh[0]}
+    best = max((e for e in shown if e.single and e.path in around), key=lambda e: e.depth, default=elements[0])
     return best.path, wrappers
 
 
-def extract_text(page: str, slot: int | None, wrappers: Collection[int] = ()) -> str:
+def extract_text(page: str, slot: int | None, wrappers: Sequence[int] = ()) -> str:
     """Text of the slot without side elements, one line for each block.
 
     A page without that slot, or without text in it, is its own template.
     """
     blocks = list(text_blocks(page))
 
-    def text_of(slot: int, wrappers: Collection[int]) -> str:
+    def text_of(slot: int, wrappers: Sequence[int]) -> str:
+        # Other elements with the path of an outer wrapper stay side elements.
+        opened = {id(f) for frames, text in blocks if text is None and wrappers and frames[-1].path == wrappers[0] for f in frames}
         return "\n".join(
             text
             for frames, text in blocks
-            if text and not any(f.side and f.path not in wrappers for f in frames) and (not slot or any(f.path == slot for f in frames))
+            if text and not any(f.side and id(f) not in opened for f in frames) and (not slot or any(f.path == slot for f in frames))
         )
 
     if slot is not None and (text := text_of(slot, wrappers)):
@@ -253,12 +269,13 @@ def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
         F.max("n").alias("most"),
         F.sum("chars").alias("chars"),
-        (F.min("digest") == F.max("digest")).alias("repeated"),
+        (F.min("digest") == F.max("digest")).alias("alike"),
     )
     host, alike = Window.partitionBy("host"), Window.partitionBy("host", "vector")
     template = (
         elements.withColumn("all", F.max("pages").over(host))
         .withColumn("single", (F.col("most") == 1) & (F.count(F.lit(1)).over(alike) > 1))
+        .withColumn("repeated", F.col("alike") & (F.col("pages") == F.col("all")))
         .filter((F.col("pages") >= support * F.col("all")) & (F.col("all") > 1))
     )
     hosts = template.groupBy("host").agg(F.collect_list(F.struct(*Element._fields)).alias("elements"))

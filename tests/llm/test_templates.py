@@ -59,6 +59,21 @@ def test_side_elements_that_outgrow_the_article(spark):
     assert _texts(spark, layouts) == [{TEXT}, {TEXT}, {""}, {""}]
 
 
+def test_text_in_several_elements_is_whole(spark):
+    side, intro, story = "".join(SIDES), "Intro # of the story", "The story # itself is longer than its intro"
+    top, end = "<div class=top>The name of the site</div>", "<div class=end>All rights reserved</div>"
+    layouts = [
+        HEAD + f"{side}<div class=page><div class=intro>{intro}</div><div class=story>{story}</div></div>{side}",
+        HEAD + f"<main><article class=intro>{intro}</article><article class=story>{story}</article></main>{side}",
+        HEAD + f"<div class=page><article class=intro>{intro}</article><article class=story>{story}</article></div>{side}",
+    ]
+    assert _texts(spark, layouts) == [{f"{intro}\n{story}"}] * len(layouts)
+    pages = [f"{top}<div class=page><div class=a>{intro} {i}</div><div class=b>{story * (i % 3)}</div></div>{end}" for i in range(6)]
+    df = spark.createDataFrame([(i, "http://a.example/", HEAD + p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    for r in extract_pages(df).collect():
+        assert r.text == "\n".join(filter(None, [f"{intro} {r.page_id}", story * (r.page_id % 3)]))
+
+
 def test_single_page_is_its_own_template():
     assert extract_text(HEAD + "".join(SIDES) + f"<article>{ARTICLE}", None) == TEXT
     assert extract_text("<script>never closed", None) == ""
