@@ -7,7 +7,9 @@ shingles that two documents share tell them apart.  The join therefore
 narrows down in steps that lose no link:
 
 1. Documents with equal shingle sets become one.
-2. A sketch of each set drops documents that share too little with all others.
+2. Of each set the first shingles in hash order are kept: so many that any two
+   linked sets have some in common.  Documents that share fewer with all others
+   have no link and drop out.
 3. Shingles are put in order of frequency, rarest first.  Two sets within the
    distance share one of the first few of each; those shingles are the regions
    a document has to be copied to.
@@ -31,10 +33,19 @@ from hiremart.operators.storage import stage
 from hiremart.session import new_run_dir
 from hiremart.sources.tables import read_table
 
-#: Smallest hashes kept of each set, and the share of them (in percent) that a
-#: document must have in common with others to stay.  Of two sets that are 75%
-#: alike, the chance to share this little is below one in a billion.
-SKETCH, SKETCH_SHARE = 40, 25
+def _needed(n):
+    """Shingles that a linked set of ``n`` must share with others among those kept."""
+    return 1 + n // 16
+
+
+def kept_shingles(n: int, percent: int) -> int:
+    """How many of ``n`` shingles in a common order hold ``_needed(n)`` that a linked set keeps too.
+
+    All but ``n - ceil(n * percent / 100)`` of a set's shingles are in every set it
+    links with.  So that many more than needed are enough, and the other set
+    keeps the same ones: the first that both have.
+    """
+    return n + n * -percent // 100 + _needed(n)
 
 
 def _list(values: list[np.ndarray]) -> pa.Array:
@@ -43,18 +54,19 @@ def _list(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def hashed_sets(docs: DataFrame, size: int, keep: int | None = None) -> DataFrame:
-    """``doc_id``, ``n`` (shingles), ``node`` (hash of the set) and the ``keep`` smallest shingles."""
+def hashed_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataFrame:
+    """``doc_id``, ``n`` (shingles), ``node`` (hash of the set) and the shingles, with ``percent`` only ``kept_shingles``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 sets = list(shingle_sets(batch.column(1).slice(at, 1000), size))
                 n = np.array([len(s) for s in sets], np.int64)
+                kept = sets if percent is None else [s[: kept_shingles(len(s), percent)] for s in sets]
                 whole = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
                 node = pa.array(mix(whole + n.astype(np.uint64)).view(np.int64), mask=n == 0)
                 yield pa.record_batch(
-                    [batch.column(0).slice(at, 1000), pa.array(n), node, _list([s[:keep] for s in sets])], ["doc_id", "n", "node", "shingles"]
+                    [batch.column(0).slice(at, 1000), pa.array(n), node, _list(kept)], ["doc_id", "n", "node", "shingles"]
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -81,9 +93,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    """Whole sets of the documents that share enough of their sketch with others.
+    """Whole sets of the documents that share enough of their kept shingles with others.
 
-    ``known`` has the sketches.  One document stands for all with its set.
+    ``known`` has the kept shingles.  One document stands for all with its set.
     """
     rows = known.filter("node IS NOT NULL").select("node", F.explode("shingles").alias("h"))
     shared = rows.groupBy("h").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("h")
@@ -91,7 +103,7 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
     nodes = known.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")
     )
-    enough = 100 * F.col("hits") >= SKETCH_SHARE * F.col("copies") * F.least("n", F.lit(SKETCH))
+    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 16)
     chosen = stage(nodes.join(hits, "node").filter(enough).select("doc_id").distinct(), new_run_dir(docs.sparkSession, "candidates"))
     return hashed_sets(docs.join(chosen, "doc_id", "left_semi"), size).filter("node IS NOT NULL").drop("doc_id")
 
@@ -175,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    known = stage(hashed_sets(docs, size, SKETCH), new_run_dir(spark, "sketches"))
+    known = stage(hashed_sets(docs, size, percent), new_run_dir(spark, "kept-shingles"))
     named = known.filter("doc_id IS NOT NULL")
     sets = stage(candidate_sets(docs.filter("doc_id IS NOT NULL"), named, size), new_run_dir(spark, "sets"))
     linked = connected_components(links(sets.dropDuplicates(["node"]), percent)).withColumnRenamed("u", "node")

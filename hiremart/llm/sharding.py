@@ -4,7 +4,9 @@ Rows are put in one global order that keeps equal texts together.  Each
 range partition of that order reports its total bytes; running sums over
 those totals give every partition its start, and a running sum inside the
 partition gives every row its place in the whole corpus.  Cutting that line
-at equal targets yields the shards.  Only DataFrame functions are used.
+at equal targets, between texts, yields the shards.  The few texts with very
+many copies are dealt out first, and the cuts leave room for them.  Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -56,28 +58,55 @@ def prefix_sums(rows: DataFrame, order: list[Column], size: str) -> DataFrame:
     )
 
 
+def deal_groups(groups: list[tuple[int, int]], shards: int) -> tuple[dict[int, int], list[int]]:
+    """Give each (name, size), largest first, to the emptiest shard; return homes and loads."""
+    homes, loads = {}, [0] * shards
+    for name, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        homes[name] = min(range(shards), key=lambda i: loads[i])
+        loads[homes[name]] += size
+    return homes, loads
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Assign every row to a shard; return ``key``, ``size``, ``text_crc32``, ``shard``, ``slot``.
 
     ``size`` is the UTF-8 length of the text plus one; a null text counts as
-    empty.  A row belongs to the shard in which its middle byte falls, so the
-    shards differ by about one document.  ``slot`` runs from 0 within the
-    shard.  Equal texts are neighbours, repeated rows each keep a place, and
-    an empty table gives an empty result.
+    empty.  Equal texts share a shard, unless they fill more than one: such a
+    group is spread over all shards row by row.  Shards differ by about a
+    hundredth of their size, or by a document if that is larger.  ``slot`` runs
+    from 0 within the shard.  Repeated rows each keep a place, and an empty
+    table gives an empty result.
     """
+    spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(key).alias("_key"),
         (F.octet_length(body).cast("long") + 1).alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.xxhash64(body).alias("_text"),
-    ).withColumn("_spread", F.xxhash64("_key"))
-    placed = prefix_sums(rows, [F.col("_text").asc(), F.col("_spread").asc(), F.col("_key").asc_nulls_last()], "size")
-    total = placed.agg(F.sum("size")).scalar()
-    middle = F.col("before") * 2 + F.col("size")
-    cut = placed.withColumn("shard", F.floor(middle * shards / (total * 2)).cast("int"))
-    firsts = cut.groupBy("shard").agg(F.min("place").alias("_first"))
-    return cut.join(F.broadcast(firsts), "shard").select(  # one row per shard
+    )
+    rows = stage(rows, new_run_dir(spark, "text-sizes"))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    # Groups above a hundredth of a shard: at most 100 for each shard.
+    large = rows.groupBy("_text").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
+    large = large.filter((F.col("n") > 1) & (F.col("bytes") * 100 * shards > total)).select("_text", "bytes").collect()
+    homes, loads = deal_groups([(r[0], r[1]) for r in large if r[1] * shards <= total], shards)
+    spread = [r[0] for r in large if r[1] * shards > total]  # fewer than there are shards
+    dealt = F.broadcast(spark.createDataFrame(list(homes.items()), "_text long, _home int"))
+    rows = rows.join(dealt, "_text", "left").withColumn("_spread", F.xxhash64("_key", "_text"))
+    rows = rows.withColumn("_place", F.when(F.col("_text").isin(spread), F.col("_spread")).otherwise(F.col("_text")))
+
+    room = [max(0.0, total / shards - load) for load in loads]
+    ends = [sum(room[: i + 1]) / max(sum(room), 1) for i in range(shards - 1)]
+    placed = prefix_sums(rows.filter("_home IS NULL").select("_place", "_spread", "size"), [F.col("_place").asc(), F.col("_spread").asc()], "size")
+    middle, left = F.col("before") + F.col("size") / 2, total - sum(loads)
+    cuts = placed.agg(*(F.max(F.when(middle < left * end, F.col("_place"))) for end in ends)).first() if ends else []
+    past = sum(((F.col("_place") > cut).cast("int") for cut in cuts if cut is not None), F.lit(0))
+    rows = rows.withColumn("shard", F.coalesce("_home", past + sum(cut is None for cut in cuts)).cast("int"))
+
+    ordered = prefix_sums(rows.drop("_home", "_text"), [F.col("shard").asc(), F.col("_spread").asc(), F.col("_key").asc_nulls_last()], "size")
+    firsts = ordered.groupBy("shard").agg(F.min("place").alias("_first"))
+    return ordered.join(F.broadcast(firsts), "shard").select(  # one row per shard
         F.col("_key").alias(key), "size", "text_crc32", "shard", (F.col("place") - F.col("_first")).alias("slot")
     )
 

@@ -53,58 +53,65 @@ def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 class WordIds:
     """Token ids of words, kept from one batch to the next.
 
-    The store starts anew when it holds ``limit`` words, which bounds memory
-    and changes no result.
+    Words are known by their hashes, held in order in plain arrays beside the
+    place and number of their ids.  The store starts anew before it outgrows
+    ``limit`` bytes, which bounds memory and changes no result.
     """
 
-    def __init__(self, spec: str, limit: int = 1_500_000) -> None:
+    def __init__(self, spec: str, limit: int = 48 << 20) -> None:
         self.tokenizer, self.limit = load_tokenizer(spec), limit
+        self._kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.pool, self.used = np.zeros(1 << 18, np.uint32), 0
+        self.known = np.zeros(0, np.uint64)
+        self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        self.pool, self.used = np.zeros(1 << 16, self._kind), 0
 
-    def _learn(self, hashes: list[int], words: pa.Array) -> None:
-        """Encode new words, many in one text; token offsets tell them apart."""
-        n, at = len(words), len(self.known)
+    def nbytes(self) -> int:
+        return self.known.nbytes + self.starts.nbytes + self.lengths.nbytes + self.pool.nbytes
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words and their number for each, many words in one text; token offsets tell them apart."""
         chars = np.asarray(pc.utf8_length(words), np.int64) + 1
-        texts, marks = [], []
-        for i in range(0, n, _JOINED):
-            texts.append(" ".join(words.slice(i, _JOINED).to_pylist()))
-            marks.append(np.cumsum(chars[i : i + _JOINED]))
         lengths, ids = [], []
-        for text_marks, found in zip(marks, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            lengths.append(np.bincount(np.searchsorted(text_marks, begins, "right"), minlength=len(text_marks)))
-            ids.append(np.array(found.ids, np.uint32))
-        lengths, ids = np.concatenate(lengths), np.concatenate(ids)
-        while at + n > len(self.starts):
-            self.starts, self.lengths = np.resize(self.starts, 2 * len(self.starts)), np.resize(self.lengths, 2 * len(self.lengths))
-        while self.used + len(ids) > len(self.pool):
-            self.pool = np.resize(self.pool, 2 * len(self.pool))
-        self.starts[at : at + n] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[at : at + n] = lengths
+        for i in range(0, len(words), _JOINED * 8):
+            texts = [" ".join(words.slice(k, _JOINED).to_pylist()) for k in range(i, min(i + _JOINED * 8, len(words)), _JOINED)]
+            for k, found in enumerate(self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+                marks = np.cumsum(chars[i + k * _JOINED : i + (k + 1) * _JOINED])
+                begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+                lengths.append(np.bincount(np.searchsorted(marks, begins, "right"), minlength=len(marks)))
+                ids.append(np.array(found.ids, self._kind))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+        """Add new words; ``hashes`` are in order."""
+        ids, lengths = self._encode_words(words)
+        if self.used + len(ids) > len(self.pool):
+            self.pool = np.resize(self.pool, max(self.used + len(ids), len(self.pool) * 5 // 4))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.starts = np.insert(self.starts, at, self.used + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
         self.pool[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
-        self.known.update(zip(hashes, range(at, at + n)))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids begin."""
         distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > self.limit:
+        if self.nbytes() > self.limit:
             self._clear()
-        keys = distinct.tolist()
-        new = np.array([i for i, k in enumerate(keys) if k not in self.known], np.int64)
-        if len(new):
+        new = np.ones(len(distinct), bool)
+        if len(self.known):
+            new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
+        if new.any():
             at = first[new]
-            self._learn([keys[i] for i in new], take_spans(words.data, words.starts[at], words.ends[at]))
-        slot = np.fromiter((self.known[k] for k in keys), np.int64, len(keys))[inverse]
-        lengths = self.lengths[slot]
+            self._learn(distinct[new], take_spans(words.data, words.starts[at], words.ends[at]))
+        slot = np.searchsorted(self.known, distinct)[inverse]
+        lengths = self.lengths[slot].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         index = np.arange(ends[-1]) + np.repeat(self.starts[slot] - ends[:-1], lengths)
-        return self.pool[index], ends[words.bounds]
+        return self.pool[index].astype(np.uint32), ends[words.bounds]
 
 
 @lru_cache(maxsize=1)

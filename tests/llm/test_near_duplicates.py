@@ -4,7 +4,7 @@ import re
 import pytest
 
 from hiremart.llm.components import connected_components
-from hiremart.llm.near_duplicates import document_groups, near_duplicate_groups
+from hiremart.llm.near_duplicates import document_groups, kept_shingles, near_duplicate_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,6 +69,20 @@ def test_equals_brute_force(spark, seed):
     assert got == _brute_force(rows)
 
 
+def test_linked_sets_keep_enough_in_common():
+    rng = random.Random(9)
+    for _ in range(3000):
+        n = rng.choice([1, 2, 3, 5, 17, 40, 200])
+        both = {rng.random() for _ in range(n)}
+        room = n // 3  # so that both / all >= 75%
+        more = rng.randint(0, room)
+        a = sorted(both | {rng.random() * rng.choice([1, 0.01]) for _ in range(more)})
+        b = sorted(both | {rng.random() * rng.choice([1, 0.01]) for _ in range(room - more)})
+        assert 100 * len(both) >= 75 * len(set(a) | set(b))
+        kept_a, kept_b = a[: kept_shingles(len(a), 75)], b[: kept_shingles(len(b), 75)]
+        assert len(set(kept_a) & set(kept_b)) >= min(len(both), 1 + max(len(a), len(b)) // 16)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 900), (7, 7)], "u long, v long")
     got = {r.u: r.component for r in connected_components(edges).collect()}

@@ -39,13 +39,31 @@ def test_each_stage_takes_effect(spark, folder):
     clean, single, mixed = seen
     assert 9999 not in clean and sum(i % 12 == 0 for i in clean if i is not None) <= 3
     assert sum(i % 12 != 0 for i in clean if i is not None) >= 545
-    assert clean[7] == 2 and single[7] == 1 and single[None] == 1
+    assert clean[7] == 2 and single[7] == 1 and single[None] == 1 and 5 not in single
     assert {1, 2} <= set(single) and not {101, 102} & set(single)
     assert set(mixed) <= set(single) and max(mixed.values()) == 2
     places = pipeline.pack_sequences(spark, docs, folder).collect()
     assert Counter(r.doc_id for r in places if r.piece == 0) == mixed
 
 
+def test_clashing_columns_shared_ids_and_repeated_rows(spark, folder):
+    rng = random.Random(5)
+    schema = "doc_id long, text string, source string, row_key string, copies int, nth int, key string, times int"
+    texts = [_text(rng) for _ in range(120)]
+    rows = [(i // 3, t, f"s{i % 2}", "k", 1, 2, "x", 3) for i, t in enumerate(texts)]  # three texts under each id
+    rows += [(None, _text(rng), "s0", "k", 1, 2, "x", 3) for _ in range(5)] + [rows[4]] * 6 + [(900, texts[9], "s1", "k", 1, 2, "x", 3)]
+    docs = spark.createDataFrame(rows, schema)
+    single = pipeline.keep_one_of_each_group(spark, docs, folder)
+    assert single.columns == docs.columns and Counter(map(tuple, single.collect())) == Counter(set(rows[:-1]))
+    mixed = pipeline.mix_to_targets(spark, docs, folder)
+    drawn = Counter(map(tuple, mixed.collect()))
+    assert mixed.columns == docs.columns and set(drawn) <= set(rows)
+    words = sum(n * len(r[1].split()) for r, n in drawn.items())
+    assert abs(words / sum(len(r[1].split()) for r in rows) - 1.5) < 0.03
+    given = Counter(rows)
+    assert all(n <= 2 * given[r] for r, n in drawn.items())
+
+
 def test_whole_run(spark, folder):
     assert pipeline.run(spark, folder).count() > 500
 
