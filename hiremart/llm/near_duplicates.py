@@ -35,7 +35,7 @@ from hiremart.sources.tables import read_table
 
 def _needed(n):
     """Shingles that a linked set of ``n`` must share with others among those kept."""
-    return 1 + n // 16
+    return 1 + n // 32
 
 
 def kept_shingles(n: int, percent: int) -> int:
@@ -99,11 +99,11 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
     """
     rows = known.filter("node IS NOT NULL").select("node", F.explode("shingles").alias("h"))
     shared = rows.groupBy("h").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("h")
-    hits = rows.join(shared, "h").groupBy("node").agg(F.count(F.lit(1)).alias("hits"))
+    hits = rows.join(shared.hint("merge"), "h").groupBy("node").agg(F.count(F.lit(1)).alias("hits"))
     nodes = known.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")
     )
-    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 16)
+    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 32)
     chosen = stage(nodes.join(hits, "node").filter(enough).select("doc_id").distinct(), new_run_dir(docs.sparkSession, "candidates"))
     return hashed_sets(docs.join(chosen, "doc_id", "left_semi"), size).filter("node IS NOT NULL").drop("doc_id")
 
