@@ -8,7 +8,7 @@ def _docs(spark, rows):
 
 
 def test_shards_are_balanced_whole_and_gapless(spark):
-    rows = [(i, "x" * (i % 37) if i % 11 else None, 5) for i in range(2000)] + [(7, "same", 5)] * 700 + [(None, "é", 1)]
+    rows = [(i, f"{i} " + "x" * (i % 37) if i % 11 else None, 5) for i in range(2000)] + [(7, "same", 5)] * 700 + [(None, "é", 1)]
     out = shard_by_bytes(_docs(spark, rows), 8).collect()
     assert len(out) == len(rows)
     assert sorted((r.doc_id is None, r.doc_id or 0, r.size, r.text_crc32) for r in out) == sorted(
@@ -17,7 +17,7 @@ def test_shards_are_balanced_whole_and_gapless(spark):
     total = sum(r.size for r in out)
     for shard in range(8):
         own = [r for r in out if r.shard == shard]
-        assert abs(sum(r.size for r in own) - total / 8) <= 0.02 * total / 8  # groups of equal texts stay whole
+        assert abs(sum(r.size for r in own) - total / 8) <= 0.01 * total / 8 + 40
         assert sorted(r.slot for r in own) == list(range(len(own)))
 
 
