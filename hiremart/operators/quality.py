@@ -111,10 +111,35 @@ def profile_table(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*items)).alias("x")).select("x.*")
 
 
+def changed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] | None = None, buckets: int = 1 << 14) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables whose bucket of ``keys`` (default: all columns) differs.
+
+    Each table is summed up to a digest per bucket; only rows of buckets with
+    different digests are left, so equal parts never meet each other.  The
+    columns of ``b`` are brought into the order of ``a``.
+    """
+    keys = list(keys or a.columns)
+    b = b.select(*a.columns)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    row = F.xxhash64(*a.columns)
+
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        # Halves of the hash, so that sums can't overflow.
+        halves = F.struct(F.count(F.lit(1)), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftright(row, 32)))
+        return df.groupBy(bucket.alias("_bucket")).agg(halves.alias(side))
+
+    both = digests(a, "a").join(digests(b, "b"), "_bucket", "full")
+    differ = F.broadcast(both.filter(~F.col("a").eqNullSafe(F.col("b"))).select("_bucket"))  # `buckets` rows at most
+    left, right = (df.withColumn("_bucket", bucket).join(differ, "_bucket", "left_semi").select(*a.columns) for df in (a, b))
+    return left, right
+
+
 def table_diff(a: DataFrame, b: DataFrame, side_col: str = "side", names: tuple[str, str] = ("a", "b")) -> DataFrame:
     """Rows of ``a`` not matched in ``b`` and vice versa, as multisets
-    (each copy matches once, NULL equals NULL), tagged by side."""
-    b = b.select(*a.columns)
+    (each copy matches once, NULL equals NULL), tagged by side.
+
+    Only rows of buckets whose digests differ are compared one by one."""
+    a, b = changed_rows(a, b)
     left = a.exceptAll(b).withColumn(side_col, F.lit(names[0]))
     right = b.exceptAll(a).withColumn(side_col, F.lit(names[1]))
     return left.unionByName(right).select(side_col, *a.columns)

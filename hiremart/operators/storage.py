@@ -7,9 +7,11 @@ validation) succeeded is the version marked published (an empty
 ``_PUBLISHED`` file) and the view repointed.  Readers never see a
 half-written table, a failed load leaves the previous version readable, and
 a new session finds the newest published version from the markers alone.
-Appended rows go to folders of their own beside the version they extend, so
-an append costs as much as its rows and sessions can append side by side.
 Old versions stay in place; nothing is deleted.
+
+A table that grows by appended rows is a single Parquet dataset partitioned by
+load instead.  Spark's dynamic partition overwrite adds a load as a partition
+of its own, so sessions can append side by side and a load can be repeated.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from hiremart.fs import child_names, exists, touch
 from hiremart.fs import rename as rename_path
 
 PUBLISHED = "_PUBLISHED"
-_ADDED = ".add-"
+#: Partition column of tables that grow, and the folder that holds them.
+LOAD, LOADS = "_load", "loads"
 
 
 def _ident(name: str) -> str:
@@ -74,7 +77,8 @@ class TableStore:
 
     def _view(self, namespace: str, table: str, path: str) -> DataFrame:
         self.ensure_namespace(namespace)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, table)} AS SELECT * FROM parquet.`{path}`")
+        columns = f"* EXCEPT ({LOAD})" if path.endswith(f"/{LOADS}") else "*"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, table)} AS SELECT {columns} FROM parquet.`{path}`")
         self._shown[namespace, table] = path
         return self.spark.table(self.qualified(namespace, table))
 
@@ -117,22 +121,14 @@ class TableStore:
             paths = list(pool.map(write, items))
         return {key: self.point(key[0], key[1], path) for (key, _), path in zip(items, paths)}
 
-    def _parts(self, namespace: str, table: str) -> list[str]:
-        """Folder names of the newest published version and of all rows appended to it."""
-        folder = f"{self.root}/{namespace}/{table}"
-        names = sorted(n for n in child_names(self.spark, folder) if n.startswith("v-"))
-        for version in reversed([n for n in names if _ADDED not in n]):
-            if exists(self.spark, f"{folder}/{version}/{PUBLISHED}"):
-                added = [n for n in names if n.startswith(version + _ADDED)]
-                return [version, *(n for n in added if exists(self.spark, f"{folder}/{n}/{PUBLISHED}"))]
-        return []
-
     def latest_published(self, namespace: str, table: str) -> str | None:
-        """Path of the newest published rows, if any (a pattern once rows were appended)."""
-        parts = self._parts(namespace, table)
-        if not parts:
-            return None
-        return f"{self.root}/{namespace}/{table}/" + (parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}")
+        """Path of the newest published version, or of all loads of a table that grows, if any."""
+        folder = f"{self.root}/{namespace}/{table}"
+        names = child_names(self.spark, folder)
+        if LOADS in names:
+            return f"{folder}/{LOADS}"
+        versions = (f"{folder}/{n}" for n in sorted(names, reverse=True) if n.startswith("v-"))
+        return next((v for v in versions if exists(self.spark, f"{v}/{PUBLISHED}")), None)
 
     def read(self, namespace: str, table: str) -> DataFrame:
         """The newest published version, whichever session published it."""
@@ -146,24 +142,31 @@ class TableStore:
     def exists(self, namespace: str, table: str) -> bool:
         return self.latest_published(namespace, table) is not None
 
-    def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
-        """INSERT: write only the rows of ``df``, next to those the table has.
+    def append(self, namespace: str, table: str, df: DataFrame, load: str | None = None) -> DataFrame:
+        """INSERT: add the rows of ``df`` as one load.
 
-        A full refresh replaces all rows, also those appended while it ran.
+        A load of the same name is replaced, other loads stay.  A table that
+        grows this way is never replaced as a whole.
         """
-        parts = self._parts(namespace, table)
-        if not parts:
-            return self.replace(namespace, table, df)
-        columns = [F.col(_ident(f.name)).cast(f.dataType).alias(f.name) for f in self.read(namespace, table).schema]
-        path = f"{self.root}/{namespace}/{table}/{parts[0]}{_ADDED}{uuid.uuid4().hex}"
-        df.select(*columns).write.mode("errorifexists").parquet(path)
-        touch(self.spark, f"{path}/{PUBLISHED}")
+        path = f"{self.root}/{namespace}/{table}/{LOADS}"
+        if self.exists(namespace, table):
+            df = df.select(*(F.col(_ident(f.name)).cast(f.dataType).alias(f.name) for f in self.read(namespace, table).schema))
+        else:  # a load without rows leaves no file, so the columns are put down first
+            self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/{LOAD}=columns-{uuid.uuid4().hex}")
+        write_partitions(df.withColumn(LOAD, F.lit(load or uuid.uuid4().hex)), path, LOAD)
         return self.read(namespace, table)
 
     def rename(self, namespace: str, old: str, new: str) -> DataFrame:
-        """ALTER TABLE ... RENAME TO: the table's folder is renamed (no data is
-        copied) and the view follows it."""
-        rename_path(self.spark, f"{self.root}/{namespace}/{old}", f"{self.root}/{namespace}/{new}")
+        """ALTER TABLE ... RENAME TO: no data is copied, and the old name is gone.
+
+        Where the new name exists already, the old table's versions follow its own.
+        """
+        source, target = (f"{self.root}/{namespace}/{table}" for table in (old, new))
+        if exists(self.spark, target):
+            for version in sorted(child_names(self.spark, source)):
+                rename_path(self.spark, f"{source}/{version}", f"{target}/{version}")
+        else:
+            rename_path(self.spark, source, target)
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(namespace, old)}")
         path = self.latest_published(namespace, new)
         if path is None:
@@ -214,14 +217,20 @@ def append_rows(target: DataFrame, rows: DataFrame, defaults: Mapping[str, Colum
     return target.unionByName(rows.select(*cols))
 
 
-def snapshot_history(history: DataFrame | None, snapshot: DataFrame, snapshot_date: str) -> DataFrame:
-    """Keep dated snapshots: the snapshot of ``snapshot_date`` replaces any earlier
-    one of the same date, other dates stay."""
+def write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``; only partitions that it has rows for are replaced."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
+def keep_snapshot(snapshot: DataFrame, path: str, snapshot_date: str) -> DataFrame:
+    """Add a dated snapshot to the history at ``path`` and return the whole history.
+
+    It replaces an earlier snapshot of the same date; all other dates stay.
+    """
     dated = snapshot.withColumn("snapshot_date", F.to_date(F.lit(snapshot_date)))
-    if history is None:
-        return dated
-    kept = history.filter(F.col("snapshot_date") != F.to_date(F.lit(snapshot_date)))
-    return kept.unionByName(dated)
+    write_partitions(dated, path, "snapshot_date")
+    return snapshot.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def evolve_schema(

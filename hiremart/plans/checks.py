@@ -40,10 +40,25 @@ def fact_constraints(fact: DataFrame, company: DataFrame) -> DataFrame:
 
 
 def star_join_steps(star: Star) -> DataFrame:
-    fb = star.fact.join(star.bridge, "job_id")
-    fbs = fb.join(star.skills, "skill_id")
-    fbsc = fbs.join(star.company.select("company_id"), "company_id")
-    return Q.join_audit({"fact": star.fact, "fact_bridge": fb, "fact_bridge_skills": fbs, "fact_bridge_skills_company": fbsc})
+    """Rows after each inner join along the star, without joining any rows.
+
+    A posting meets as many rows as the other tables have for its keys, so the
+    numbers of rows per key are multiplied and summed up.
+    """
+    one = F.count(F.lit(1))
+    skills = star.skills.groupBy("skill_id").agg(one.alias("named"))
+    pairs = star.bridge.groupBy("job_id", "skill_id").agg(one.alias("n")).join(skills, "skill_id", "left")
+    pairs = pairs.groupBy("job_id").agg(F.sum("n").alias("pairs"), F.sum(F.col("n") * F.col("named")).alias("named"))
+    companies = star.company.groupBy("company_id").agg(one.alias("companies"))
+    # Postings of one company meet the same number of rows; they are summed up first.
+    jobs = star.fact.select("job_id", "company_id").join(pairs, "job_id", "left").groupBy("company_id")
+    jobs = jobs.agg(one.alias("fact"), F.sum("pairs").alias("pairs"), F.sum("named").alias("named")).join(companies, "company_id", "left")
+    steps = {
+        "fact": F.col("fact"), "fact_bridge": F.col("pairs"), "fact_bridge_skills": F.col("named"),
+        "fact_bridge_skills_company": F.col("named") * F.col("companies"),
+    }
+    sums = jobs.agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(step) for step, rows in steps.items()))
+    return sums.unpivot([], list(steps), "step", "row_count")
 
 
 def fact_vs_updates(fact: DataFrame, updates: DataFrame) -> DataFrame:

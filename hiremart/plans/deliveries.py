@@ -68,7 +68,7 @@ def column_report(name: str, loaded: DataFrame, detected: DataFrame) -> DataFram
 def add_members(store: TableStore, table: str, rows: DataFrame, key: str, id_col: str) -> DataFrame:
     """Give the values of ``key`` that a dimension lacks the next ids; no id changes."""
     if not store.exists("star", table):
-        return store.replace("star", table, build_dimension(rows, [key], id_col))
+        return store.append("star", table, build_dimension(rows, [key], id_col))
     return store.append("star", table, unseen_members(store.read("star", table), rows, [key], id_col))
 
 
@@ -138,7 +138,7 @@ def company_mart_rebuild_incremental(
     store = TableStore(spark, out or new_run_dir(spark, "company_mart_rebuild_incremental"))
     if not store.exists("company_mart", "company_dim"):
         first = build_dimension(flat.filter(in_first_delivery(cutoff)), ["company_name"], "company_id")
-        store.replace("company_mart", "company_dim", first)
+        store.append("company_mart", "company_dim", first)
     known = store.read("company_mart", "company_dim")
     later = flat.filter(~in_first_delivery(cutoff))
     return store.append("company_mart", "company_dim", unseen_members(known, later, ["company_name"], "company_id"))
@@ -163,8 +163,8 @@ def job_board_union(
         F.col("posted_date").cast("timestamp_ntz").alias("job_posted_date"),
         ((F.col("salary_min").cast("double") + F.col("salary_max")) / 2).alias("salary_year_avg"),
     )
-    store.replace("boards", "postings", append_rows(empty, main, defaults))
-    return store.append("boards", "postings", append_rows(empty, listings, defaults))
+    store.append("boards", "postings", append_rows(empty, main, defaults), load="main")
+    return store.append("boards", "postings", append_rows(empty, listings, defaults), load="listings")
 
 
 def listing_json_intake(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -9,14 +9,14 @@ LIKE, BETWEEN) in forms that stay distributed on large data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import month_start, months_crossed
 from hiremart.functions.scalars import safe_ln
 from hiremart.operators.aggregates import summarize_by
 from hiremart.operators.lines import line_fields, line_slice
-from hiremart.operators.storage import TableStore, snapshot_history
+from hiremart.operators.storage import keep_snapshot
 from hiremart.operators.windows import group_baseline, ntile_of, percentile_threshold, value_ranks
 from hiremart.plans.logs import parse_log_lines
 from hiremart.plans import priority as P
@@ -53,9 +53,15 @@ def cleaned_postings(fact: DataFrame) -> DataFrame:
 
 
 def above_average(fact: DataFrame) -> DataFrame:
-    """Postings paid above the overall average, the average being a scalar subquery."""
-    avg = fact.filter(F.col("salary_year_avg").isNotNull()).agg(F.avg("salary_year_avg")).scalar()
-    return fact.filter(F.col("salary_year_avg") > avg).select("job_id", "job_title", "salary_year_avg")
+    """Per role, the salaried postings that beat the mean of all roles, their share
+    and by how much they beat it on average.  The mean is a scalar subquery."""
+    paid = fact.filter("salary_year_avg IS NOT NULL").select("job_title_short", F.col("salary_year_avg").alias("pay"))
+    lead = F.col("pay") - paid.agg(F.avg("pay")).scalar()
+    return paid.select("job_title_short", lead.alias("lead")).groupBy("job_title_short").agg(
+        F.count_if(F.col("lead") > 0).alias("above_mean"),
+        F.avg((F.col("lead") > 0).cast("int")).alias("share_above"),
+        F.avg(F.when(F.col("lead") > 0, F.col("lead"))).alias("mean_lead"),
+    )
 
 
 def role_top_paid(fact: DataFrame, n: int = 3) -> DataFrame:
@@ -95,11 +101,12 @@ def p90_by_role(fact: DataFrame, p: float = 0.9) -> DataFrame:
     return percentile_threshold(fact, ["job_title_short"], "salary_year_avg", p, out="p90_salary")
 
 
-def grouping_set_counts(fact: DataFrame, roles: list[str]) -> DataFrame:
-    rows = fact.filter(F.col("job_title_short").isin(*roles))
-    return rows.groupingSets(
-        [["job_title_short", "job_location"], ["job_title_short"], []], "job_title_short", "job_location"
-    ).agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("job_count"))
+def hiring_levels(fact: DataFrame) -> DataFrame:
+    """Postings, and those open to remote work, of each role in each country, beside
+    the totals of the role and of the country."""
+    known = fact.filter("job_title_short IS NOT NULL AND job_country IS NOT NULL")
+    levels = known.groupingSets([["job_title_short", "job_country"], ["job_title_short"], ["job_country"]], "job_title_short", "job_country")
+    return levels.agg(F.count(F.lit(1)).alias("postings"), F.count_if("job_work_from_home").alias("remote"))
 
 
 def cube_counts(fact: DataFrame) -> DataFrame:
@@ -189,16 +196,20 @@ def between_postings(fact: DataFrame, lo: float, hi: float, start: str, stop: st
 
 def monthly_lag_lead(fact: DataFrame) -> DataFrame:
     """Seasonality: each month beside the same month a year before, with the
-    growth since, and beside the month that follows."""
+    growth since, and beside the month that follows.  A calendar month without
+    postings leaves a NULL; no other month takes its place."""
     posted = fact.filter(F.col("job_posted_date").isNotNull()).groupBy(month_start("job_posted_date").alias("month"))
-    by_month = Window.orderBy("month")  # over one row per month
-    year_before = F.lag("postings", 12).over(by_month)
+    by_month = Window.orderBy(F.year("month") * 12 + F.month("month"))  # over one row per month
+
+    def postings(months: int) -> Column:
+        return F.first("postings").over(by_month.rangeBetween(months, months))
+
     return posted.agg(F.count(F.lit(1)).alias("postings")).select(
         "month",
         "postings",
-        year_before.alias("year_before"),
-        F.try_divide(F.col("postings") - year_before, year_before).alias("yearly_growth"),
-        F.lead("postings").over(by_month).alias("following"),
+        postings(-12).alias("year_before"),
+        F.try_divide(F.col("postings") - postings(-12), postings(-12)).alias("yearly_growth"),
+        postings(1).alias("following"),
     )
 
 
@@ -228,7 +239,7 @@ def clean_postings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def above_average_salary_postings(spark: SparkSession, base: str) -> DataFrame:
-    """Postings paid above the overall average salary."""
+    """Per role: how many salaries beat the mean of all roles, and by how much."""
     return above_average(_fact(spark, base))
 
 
@@ -252,9 +263,9 @@ def role_p90_salary(spark: SparkSession, base: str, p: float = 0.9) -> DataFrame
     return p90_by_role(_fact(spark, base), p)
 
 
-def role_location_grouping_sets(spark: SparkSession, base: str, roles: tuple[str, ...] = ("Data Engineer", "Data Analyst")) -> DataFrame:
-    """Counts by role and location, by role, and in total, in one result."""
-    return grouping_set_counts(_fact(spark, base), list(roles))
+def role_location_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Postings of every role in every country, with the totals of each role and country."""
+    return hiring_levels(_fact(spark, base))
 
 
 def role_remote_cube(spark: SparkSession, base: str) -> DataFrame:
@@ -306,7 +317,7 @@ def mid_salary_q1_postings(
 
 
 def monthly_lag_lead_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly counts with the count three months earlier and one month later."""
+    """Monthly counts beside those of the same month a year before and of the next month."""
     return monthly_lag_lead(_fact(spark, base))
 
 
@@ -329,18 +340,13 @@ def priority_snapshot_history(
     spark: SparkSession, base: str, as_of1: str = P.DEFAULT_AS_OF1, as_of2: str = P.DEFAULT_AS_OF2, out: str | None = None
 ) -> DataFrame:
     """Dated snapshots of the priority snapshot, before and after the config
-    change, kept side by side instead of overwritten."""
+    change.  A later run on the same ``out`` adds its dates and keeps all others."""
     root = out or new_run_dir(spark, "priority_snapshot_history")
     pipeline = P.PriorityPipeline(spark, base, f"{root}/priority")
-    store = TableStore(spark, root)
     pipeline.seed_config()
-    first = pipeline.initial_load(as_of1)
-    history = store.replace("history", "priority_snapshots", snapshot_history(None, first, as_of1[:10]))
+    keep_snapshot(pipeline.initial_load(as_of1), f"{root}/history", as_of1[:10])
     pipeline.apply_config_change()
-    second = pipeline.refresh(as_of2, delete_missing=True)
-    if as_of2[:10] != as_of1[:10]:
-        return store.append("history", "priority_snapshots", snapshot_history(None, second, as_of2[:10]))
-    return store.replace("history", "priority_snapshots", snapshot_history(history, second, as_of2[:10]))
+    return keep_snapshot(pipeline.refresh(as_of2, delete_missing=True), f"{root}/history", as_of2[:10])
 
 
 # --------------------------- SQL definitions (DuckDB dialect), used in tests
@@ -356,8 +362,10 @@ FROM paid WHERE pay > 0
 """
 
 ABOVE_AVERAGE_SALARY_POSTINGS_SQL = """
-SELECT job_id, job_title, salary_year_avg FROM job_postings_fact
-WHERE salary_year_avg > (SELECT AVG(salary_year_avg) FROM job_postings_fact WHERE salary_year_avg IS NOT NULL)
+WITH mean AS (SELECT SUM(salary_year_avg) / COUNT(salary_year_avg) AS pay FROM job_postings_fact),
+high AS (SELECT job_id, salary_year_avg - pay AS lead FROM job_postings_fact, mean WHERE salary_year_avg > pay)
+SELECT job_title_short, COUNT(lead) AS above_mean, COUNT(lead) / COUNT(*) AS share_above, SUM(lead) / COUNT(lead) AS mean_lead
+FROM job_postings_fact LEFT JOIN high USING (job_id) WHERE salary_year_avg IS NOT NULL GROUP BY ALL
 """
 
 ROLE_TOP_PAID_POSTINGS_SQL = """
@@ -383,18 +391,23 @@ FROM paid JOIN holder ON role IS NOT DISTINCT FROM job_title_short
 """
 
 ROLE_P90_SALARY_SQL = """
-SELECT job_title_short, MIN(salary_year_avg) AS p90_salary FROM (
-  SELECT job_title_short, salary_year_avg,
-         PERCENT_RANK() OVER (PARTITION BY job_title_short ORDER BY salary_year_avg) AS pr
-  FROM job_postings_fact WHERE salary_year_avg IS NOT NULL
-) WHERE pr >= 0.9 GROUP BY job_title_short
+WITH level AS (
+  SELECT job_title_short AS role, salary_year_avg AS pay, COUNT(*) AS n FROM job_postings_fact WHERE salary_year_avg IS NOT NULL GROUP BY ALL
+), placed AS (
+  SELECT role, pay, SUM(n) OVER (PARTITION BY role ORDER BY pay) - n AS lower, SUM(n) OVER (PARTITION BY role) AS everyone FROM level
+)
+SELECT role AS job_title_short, MIN(pay) AS p90_salary FROM placed
+WHERE everyone > 1 AND 10 * lower >= 9 * (everyone - 1) GROUP BY role
 """
 
 ROLE_LOCATION_GROUPING_SETS_SQL = """
-SELECT job_title_short, job_location, CAST(GROUPING(job_title_short, job_location) AS INTEGER) AS grouping_id,
-       COUNT(*) AS job_count
-FROM job_postings_fact WHERE job_title_short IN ('Data Engineer', 'Data Analyst')
-GROUP BY GROUPING SETS ((job_title_short, job_location), (job_title_short), ())
+WITH known AS (
+  SELECT job_title_short AS role, job_country AS country, CAST(COALESCE(job_work_from_home, FALSE) AS BIGINT) AS home
+  FROM job_postings_fact WHERE job_title_short IS NOT NULL AND job_country IS NOT NULL
+), pair AS (SELECT role, country, COUNT(*) AS postings, CAST(SUM(home) AS BIGINT) AS remote FROM known GROUP BY role, country)
+SELECT role AS job_title_short, country AS job_country, postings, remote FROM pair
+UNION ALL SELECT role, NULL, CAST(SUM(postings) AS BIGINT), CAST(SUM(remote) AS BIGINT) FROM pair GROUP BY role
+UNION ALL SELECT NULL, country, CAST(SUM(postings) AS BIGINT), CAST(SUM(remote) AS BIGINT) FROM pair GROUP BY country
 """
 
 ROLE_REMOTE_CUBE_SQL = """
@@ -458,11 +471,11 @@ WHERE salary_year_avg BETWEEN 100000 AND 150000
 
 MONTHLY_LAG_LEAD_COUNTS_SQL = """
 WITH counted AS (
-  SELECT CAST(date_trunc('month', job_posted_date) AS DATE) AS month, COUNT(*) AS postings, row_number() OVER (ORDER BY month) AS nth
+  SELECT CAST(date_trunc('month', job_posted_date) AS DATE) AS month, COUNT(*) AS postings
   FROM job_postings_fact WHERE job_posted_date IS NOT NULL GROUP BY 1
 )
 SELECT c.month, c.postings, b.postings AS year_before, (c.postings - b.postings) / b.postings AS yearly_growth, f.postings AS following
-FROM counted c LEFT JOIN counted b ON b.nth = c.nth - 12 LEFT JOIN counted f ON f.nth = c.nth + 1
+FROM counted c LEFT JOIN counted b ON b.month + INTERVAL 1 YEAR = c.month LEFT JOIN counted f ON f.month = c.month + INTERVAL 1 MONTH
 """
 
 ROLE_SALARY_SUMMARY_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from hiremart.functions.dates import month_start, quarter_name, year_quarter
 from hiremart.functions.scalars import round_half_away
 from hiremart.operators.aggregates import count_true, share, sorted_struct_list
+from hiremart.operators.joins import left_join_heavy
 from hiremart.operators.numbering import build_dimension
 from hiremart.operators.storage import TableStore, stage
 from hiremart.session import new_run_dir
@@ -36,7 +37,7 @@ def flat_mart(star: Star) -> DataFrame:
         .agg(sorted_struct_list("type", "name").alias("skills_and_types"))
     )
     company = star.company.select("company_id", F.col("name").alias("company_name"))
-    joined = star.fact.join(company, "company_id", "left").join(per_job, "job_id", "left")
+    joined = left_join_heavy(star.fact, company, "company_id").join(per_job, "job_id", "left")
     empty = F.array().cast(SKILL_ARRAY)
     return joined.select(
         "job_id", *POSTING_COLUMNS, "company_id", "company_name",

@@ -1,21 +1,23 @@
 """Skill demand and pay rankings over the job-postings star.
 
-The star is joined bridge -> skills (a broadcast of the checked-small skill
-dimension, which also drops unnamed skills early) -> postings filtered first
+The star is joined bridge -> skills (the skill dimension also drops
+unnamed skills early) -> postings filtered first
 on role, remote flag and salary so the filters reach the Parquet scan.  All
 rankings aggregate per skill with partial aggregation before the shuffle;
-medians are exact (``percentile`` keeps a value -> count map per group, whose
-size is bounded by the distinct salaries, not the rows).
+medians are exact, and no task holds all salaries of a skill.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import month_start
 from hiremart.functions.scalars import round_half_away, safe_ln
+from hiremart.operators.medians import exact_median
 from hiremart.operators.merge import update_from
+from hiremart.operators.storage import stage
+from hiremart.session import new_run_dir
 from hiremart.sources.tables import Star, load_star, read_table
 
 DEFAULT_ROLE = "Data Engineer"
@@ -65,17 +67,19 @@ def demanded_skills(star: Star, role: str = DEFAULT_ROLE, remote: bool = True, k
     )
 
 
+def skills_with_median(rows: DataFrame, name: str, *aggregates: Column) -> DataFrame:
+    """Per skill the exact median salary and ``aggregates``.  The rows are written once."""
+    rows = stage(rows.select("skills", "company_id", "salary_year_avg"), new_run_dir(rows.sparkSession, name))
+    return rows.groupBy("skills").agg(*aggregates).join(exact_median(rows, ["skills"], "salary_year_avg"), "skills", "left")
+
+
 def paying_skills(
     star: Star, role: str = DEFAULT_ROLE, remote: bool = True, min_count: int = 100, k: int = 25
 ) -> DataFrame:
-    rows = skill_rows(star, role, remote)
+    rows = skills_with_median(skill_rows(star, role, remote), "skill-pay", F.count(F.lit(1)).alias("skill_count"))
     return (
-        rows.groupBy("skills")
-        .agg(
-            F.round(F.median("salary_year_avg"), 0).alias("median_salary"),
-            F.count(F.lit(1)).alias("skill_count"),
-        )
-        .filter(F.col("skill_count") >= min_count)
+        rows.filter(F.col("skill_count") >= min_count)
+        .select("skills", F.round("median", 0).alias("median_salary"), "skill_count")
         .orderBy(F.col("median_salary").desc_nulls_last(), F.col("skills").asc())
         .limit(k)
     )
@@ -85,17 +89,15 @@ def scored_skills(
     star: Star, role: str = DEFAULT_ROLE, remote: bool = True, min_count: int = 100, k: int = 25
 ) -> DataFrame:
     rows = skill_rows(star, role, remote, salaried=True)
-    agg = rows.groupBy("skills").agg(
-        F.median("salary_year_avg").alias("_median"), F.count(F.lit(1)).alias("demand_count")
-    )
+    scored = skills_with_median(rows, "skill-scores", F.count(F.lit(1)).alias("demand_count"))
     return (
-        agg.filter(F.col("demand_count") >= min_count)
+        scored.filter(F.col("demand_count") >= min_count)
         .select(
             "skills",
-            F.round("_median", 0).alias("median_salary"),
+            F.round("median", 0).alias("median_salary"),
             "demand_count",
             F.round(safe_ln("demand_count"), 0).alias("ln_demand_count"),
-            round_half_away(F.col("_median") * safe_ln("demand_count") / F.lit(1000000.0), 2).alias("optimal_score"),
+            round_half_away(F.col("median") * safe_ln("demand_count") / F.lit(1000000.0), 2).alias("optimal_score"),
         )
         .orderBy(F.col("optimal_score").desc_nulls_last(), F.col("skills").asc())
         .limit(k)
@@ -158,18 +160,16 @@ def approx_median_pay(star: Star, accuracy: int = 10000) -> DataFrame:
 
 
 def skill_summary(star: Star, min_count: int = 50) -> DataFrame:
-    rows = skill_rows(star, role=None, salaried=True)
-    return (
-        rows.groupBy(F.col("skills").alias("skill"))
-        .agg(
-            F.count(F.lit(1)).alias("job_count"),
-            F.count_distinct("company_id").alias("company_count"),
-            round_half_away(F.avg("salary_year_avg"), 2).alias("avg_salary"),
-            F.median("salary_year_avg").alias("median_salary"),
-            F.min("salary_year_avg").alias("min_salary"),
-            F.max("salary_year_avg").alias("max_salary"),
-        )
-        .filter(F.col("job_count") >= min_count)
+    summary = skills_with_median(
+        skill_rows(star, role=None, salaried=True), "skill-summary",
+        F.count(F.lit(1)).alias("job_count"),
+        F.count_distinct("company_id").alias("company_count"),
+        round_half_away(F.avg("salary_year_avg"), 2).alias("avg_salary"),
+        F.min("salary_year_avg").alias("min_salary"),
+        F.max("salary_year_avg").alias("max_salary"),
+    )
+    return summary.filter(F.col("job_count") >= min_count).select(
+        F.col("skills").alias("skill"), "job_count", "company_count", "avg_salary", F.col("median").alias("median_salary"), "min_salary", "max_salary"
     )
 
 

@@ -128,8 +128,8 @@ def order_incremental_append(
 
 def role_config_evolution(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Evolve the role config: add and fill a boolean preference, rename it to
-    ``priority_lvl``, retype it to INT, set levels, and publish the table under its
-    new name.  A rerun publishes a new version."""
+    ``priority_lvl``, retype it to INT, set levels, and rename the table.  A
+    rerun adds a new version under the new name; the old name is gone after each."""
     roles = read_table(spark, base, "priority_roles").drop("priority_lvl")
     store = TableStore(spark, out or new_run_dir(spark, "role_config_evolution"))
     store.replace("config", "job_roles", roles)
@@ -142,7 +142,7 @@ def role_config_evolution(spark: SparkSession, base: str, out: str | None = None
     step = update_where(store.read("config", "job_roles"), rid.isin(1, 2), {"priority_lvl": F.lit(1)})
     step = update_where(step, rid == F.lit(3), {"priority_lvl": F.lit(3)})
     store.replace("config", "job_roles", step)
-    return store.replace("config", "priority_roles", store.read("config", "job_roles")).select("role_id", "role_name", "priority_lvl")
+    return store.rename("config", "job_roles", "priority_roles").select("role_id", "role_name", "priority_lvl")
 
 
 def publication_checks(candidate: DataFrame, previous_rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ no plan contains a cartesian product, a nested-loop join or Python evaluation.""
 import pytest
 
 from hiremart.plans import checks, explore, listings, logs, marts, postings, skills
+from hiremart.sources.tables import load_star
 
 JOBS = [
     skills.top_demanded_skills, skills.highest_paying_skills, skills.optimal_skills, skills.skill_demand_vs_pay,
@@ -47,7 +48,7 @@ def test_no_forbidden_operators(spark, sf001, job):
 
 
 def test_role_filter_and_columns_reach_the_scan(spark, sf001):
-    plan = plan_text(skills.optimal_skills(spark, sf001))
+    plan = plan_text(skills.skill_rows(load_star(spark, sf001), "Data Engineer", remote=True, salaried=True))
     assert "EqualTo(job_title_short,Data Engineer)" in plan
     assert "EqualTo(job_work_from_home,true)" in plan
     assert "IsNotNull(salary_year_avg)" in plan
