@@ -28,18 +28,8 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
     return out
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    id_col: str = "id",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``id_col`` = 1..n following ``order`` (ascending, NULLs last by default).
-
-    Rows that compare equal under ``order`` get consecutive ids in an
-    unspecified order.  Extend ``order`` with a tie-breaker to spread a hot
-    key over several partitions.
-    """
+def _placed(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` sorted over its partitions and written: ``_hm_part`` and ``_hm_row`` give the place of a row."""
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     keys = _order(order)
@@ -52,24 +42,41 @@ def number_rows(
     # cannot change between the size count and the numbering, and lineage is
     # cut.  (Row-wise RDD checkpoints are much slower for wide string rows.)
     ranged = stage(ranged, new_run_dir(spark, "numbering"))
-    ranged = ranged.withColumn("_hm_part", F.shiftright("_hm_mid", _ROW_BITS)).withColumn(
+    return ranged.withColumn("_hm_part", F.shiftright("_hm_mid", _ROW_BITS)).withColumn(
         "_hm_row", F.col("_hm_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
+
+
+def _with_offsets(placed: DataFrame, size: Column) -> DataFrame:
+    """Add ``_hm_off``, the sum of ``size`` over all earlier partitions."""
     # One row per non-empty partition: bounded by the partition count, so the
     # running sum over it and its broadcast are both small by construction.
-    sizes = ranged.groupBy("_hm_part").agg(F.count(F.lit(1)).alias("_hm_n"))
-    offsets = sizes.select(
-        "_hm_part",
-        F.coalesce(
-            F.sum("_hm_n").over(Window.orderBy("_hm_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_hm_off"),
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_hm_part")
-        .withColumn(id_col, F.col("_hm_off") + F.col("_hm_row") + F.lit(1))
-        .drop("_hm_mid", "_hm_part", "_hm_row", "_hm_off")
-    )
+    sizes = placed.groupBy("_hm_part").agg(size.alias("_hm_n"))
+    earlier = F.sum("_hm_n").over(Window.orderBy("_hm_part").rowsBetween(Window.unboundedPreceding, -1))
+    return placed.join(F.broadcast(sizes.select("_hm_part", F.coalesce(earlier, F.lit(0)).alias("_hm_off"))), "_hm_part")
+
+
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    id_col: str = "id",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``id_col`` = 1..n following ``order`` (ascending, NULLs last by default).
+
+    Rows that compare equal under ``order`` get consecutive ids in an
+    unspecified order.  Extend ``order`` with a tie-breaker to spread a hot
+    key over several partitions.
+    """
+    placed = _with_offsets(_placed(df, order, partitions), F.count(F.lit(1)))
+    return placed.withColumn(id_col, F.col("_hm_off") + F.col("_hm_row") + F.lit(1)).drop("_hm_mid", "_hm_part", "_hm_row", "_hm_off")
+
+
+def running_count(df: DataFrame, order: Sequence[Column | str], counted: Column, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: how many rows up to this one, in ``order``, are ``counted``."""
+    placed = _with_offsets(_placed(df, order, partitions), F.count_if(counted))
+    here = F.count_if(counted).over(Window.partitionBy("_hm_part").orderBy("_hm_row"))
+    return placed.withColumn(out, F.col("_hm_off") + here).drop("_hm_mid", "_hm_part", "_hm_row", "_hm_off")
 
 
 def build_dimension(

@@ -130,14 +130,19 @@ def upsert_stream(spark: SparkSession, fact: DataFrame, stream: DataFrame, root:
     return upserter.current().select(*FACT_COLUMNS)
 
 
-def without_withdrawn(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Drop postings withdrawn at or after the extraction of their version.
+def marked_open(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Add ``is_open``: false if withdrawn at or after the extraction of the version.
 
     A version without ``extracted_at`` is older than any withdrawal.
     """
     last = withdrawals.groupBy("job_id").agg(F.max("withdrawn_at").alias("withdrawn_at"))
     reopened = F.coalesce(F.col("extracted_at") > F.col("withdrawn_at"), F.lit(False))
-    return postings.join(last, "job_id", "left").filter(F.col("withdrawn_at").isNull() | reopened).select(*postings.columns)
+    return postings.join(last, "job_id", "left").select(*postings.columns, (F.col("withdrawn_at").isNull() | reopened).alias("is_open"))
+
+
+def without_withdrawn(postings: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Keep the postings that are open."""
+    return marked_open(postings, withdrawals).filter("is_open").drop("is_open")
 
 
 def error_counts_stream(stream: DataFrame, root: str, pattern: str = "ERROR") -> DataFrame:
