@@ -33,19 +33,23 @@ from hiremart.operators.storage import stage
 from hiremart.session import new_run_dir
 from hiremart.sources.tables import read_table
 
-def _needed(n):
-    """Shingles that a linked set of ``n`` must share with others among those kept."""
-    return 1 + n // 32
+
+def needed_shingles(n):
+    """Shingles that a linked set of ``n`` must share with others among those kept.
+
+    More of them let fewer documents through by chance, but more have to be kept.
+    """
+    return 1 + n // 8
 
 
 def kept_shingles(n: int, percent: int) -> int:
-    """How many of ``n`` shingles in a common order hold ``_needed(n)`` that a linked set keeps too.
+    """How many of ``n`` shingles in a common order hold ``needed_shingles(n)`` that a linked set keeps too.
 
     All but ``n - ceil(n * percent / 100)`` of a set's shingles are in every set it
     links with.  So that many more than needed are enough, and the other set
     keeps the same ones: the first that both have.
     """
-    return n + n * -percent // 100 + _needed(n)
+    return n + n * -percent // 100 + needed_shingles(n)
 
 
 def _list(values: list[np.ndarray]) -> pa.Array:
@@ -103,9 +107,10 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
     nodes = known.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")
     )
-    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 32)
+    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 8)
     chosen = stage(nodes.join(hits, "node").filter(enough).select("doc_id").distinct(), new_run_dir(docs.sparkSession, "candidates"))
-    return hashed_sets(docs.join(chosen, "doc_id", "left_semi"), size).filter("node IS NOT NULL").drop("doc_id")
+    texts = docs.join(chosen.hint("merge"), "doc_id", "left_semi")
+    return hashed_sets(texts, size).filter("node IS NOT NULL").drop("doc_id").dropDuplicates(["node"])  # an id may stand for several texts
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -190,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     known = stage(hashed_sets(docs, size, percent), new_run_dir(spark, "kept-shingles"))
     named = known.filter("doc_id IS NOT NULL")
     sets = stage(candidate_sets(docs.filter("doc_id IS NOT NULL"), named, size), new_run_dir(spark, "sets"))
-    linked = connected_components(links(sets.dropDuplicates(["node"]), percent)).withColumnRenamed("u", "node")
+    linked = connected_components(links(sets, percent)).withColumnRenamed("u", "node")
     first = named.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     joined = first.join(linked, "node", "left").filter("copies > 1 OR component IS NOT NULL")
     joined = joined.withColumn("component", F.coalesce("component", "node"))

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from hiremart.llm.components import connected_components
-from hiremart.llm.near_duplicates import document_groups, kept_shingles, near_duplicate_groups
+from hiremart.llm.near_duplicates import document_groups, kept_shingles, needed_shingles, near_duplicate_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -80,7 +80,7 @@ def test_linked_sets_keep_enough_in_common():
         b = sorted(both | {rng.random() * rng.choice([1, 0.01]) for _ in range(room - more)})
         assert 100 * len(both) >= 75 * len(set(a) | set(b))
         kept_a, kept_b = a[: kept_shingles(len(a), 75)], b[: kept_shingles(len(b), 75)]
-        assert len(set(kept_a) & set(kept_b)) >= min(len(both), 1 + max(len(a), len(b)) // 32)
+        assert len(set(kept_a) & set(kept_b)) >= min(len(both), needed_shingles(max(len(a), len(b))))
 
 
 def test_components_of_a_chain(spark):
