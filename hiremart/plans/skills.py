@@ -184,6 +184,32 @@ def skill_demand_counts(skills: DataFrame, bridge: DataFrame) -> DataFrame:
     return update_from(target, counts, ["skill_id"], {"demand_count": "n"}, defaults={"demand_count": F.lit(0).cast("long")})
 
 
+def learning_path(rows: DataFrame, k: int) -> DataFrame:
+    """The order in which to learn skills, so that each opens the most further postings.
+
+    ``rows`` has a ``job_id`` and one of its ``skills``.  Postings with the same
+    skills are counted together once; a step then looks for the skill that is the
+    only one missing from most of them.  Ties go to the skill named more often,
+    then to the smaller name.
+    """
+    spark = rows.sparkSession
+    sets = rows.groupBy("job_id").agg(F.array_sort(F.collect_set("skills")).alias("needs")).groupBy("needs").agg(F.count(F.lit(1)).alias("n"))
+    sets = stage(sets, new_run_dir(spark, "skill-sets"))
+    named = stage(sets.select(F.explode("needs").alias("skills"), "n").groupBy("skills").agg(F.sum("n").alias("named")), new_run_dir(spark, "skill-names"))
+    path: list[tuple[int, str, int, int]] = []
+    while len(path) < k:
+        learned = [skill for _, skill, _, _ in path]
+        missing = F.array_except("needs", F.array(*map(F.lit, learned)).cast("array<string>"))
+        opened = sets.select(missing.alias("missing"), "n").filter(F.size("missing") == 1)
+        opened = opened.groupBy(F.col("missing")[0].alias("skills")).agg(F.sum("n").alias("opened"))
+        left = named.filter(~F.col("skills").isin(learned)).join(opened, "skills", "left").fillna(0, ["opened"])
+        best = left.orderBy(F.desc("opened"), F.desc("named"), "skills").first()
+        if best is None:
+            break
+        path.append((len(path) + 1, best["skills"], best["opened"], best["opened"] + (path[-1][3] if path else 0)))
+    return spark.createDataFrame(path, "step int, skills string, new_postings long, open_postings long")
+
+
 # ---------------------------------------------------------------- jobs
 
 def top_demanded_skills(spark: SparkSession, base: str, role: str = DEFAULT_ROLE, remote: bool = True, k: int = 10) -> DataFrame:
@@ -220,6 +246,11 @@ def approx_skill_median_pay(spark: SparkSession, base: str) -> DataFrame:
     return approx_median_pay(load_star(spark, base))
 
 
+def skill_learning_path(spark: SparkSession, base: str, role: str = DEFAULT_ROLE, k: int = 10) -> DataFrame:
+    """Which skills to learn for a role, in which order, to open the most postings at each step."""
+    return learning_path(skill_rows(load_star(spark, base), role).select("job_id", "skills"), k)
+
+
 def skill_summary_mart(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
     """Per skill over salaried postings: counts and salary statistics."""
     return skill_summary(load_star(spark, base), min_count)

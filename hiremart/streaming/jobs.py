@@ -173,6 +173,20 @@ def error_counts_stream(stream: DataFrame, root: str, pattern: str = "ERROR") ->
     return store.read("monitor", "error_lines")
 
 
+def alert_stream(stream: DataFrame, fact: DataFrame, roles: DataFrame, root: str) -> DataFrame:
+    """One alert for each streamed posting of a priority role that ``fact`` lacks.
+
+    The ids already alerted are kept as the stream's state, and each alert is
+    written once, so repeats, later versions and restarts give no second one.
+    """
+    levels = roles.groupBy("role_name").agg(F.min("priority_lvl").alias("priority_lvl"))
+    new = stream.filter("job_id IS NOT NULL").join(fact.select("job_id"), "job_id", "left_anti")
+    alerts = new.withColumnRenamed("job_title_short", "role_name").join(levels, "role_name")
+    alerts = alerts.select("job_id", "role_name", "priority_lvl", "extracted_at").dropDuplicates(["job_id"])
+    ingest(alerts, f"{root}/alerts", f"{root}/alerts-checkpoint")
+    return fact.sparkSession.read.schema(alerts.schema).parquet(f"{root}/alerts")
+
+
 # ------------------------------------------------------------------ jobs
 
 def stream_posting_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -204,6 +218,12 @@ def stream_snapshot_sync(spark: SparkSession, base: str, out: str | None = None)
     return without_withdrawn(SnapshotUpserter(spark, root).current(), withdrawals).select(*FACT_COLUMNS)
 
 
+def stream_priority_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Alert once for every new posting of a priority role in the update stream."""
+    fact, roles = read_table(spark, base, "job_postings_fact"), read_table(spark, base, "priority_roles")
+    return alert_stream(stream_table(spark, base, "posting_updates"), fact, roles, out or new_run_dir(spark, "stream_priority_alerts"))
+
+
 def stream_log_monitor(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Running count of ERROR lines per log file from the log stream."""
     root = out or new_run_dir(spark, "stream_log_monitor")
