@@ -118,6 +118,6 @@ def test_appends_write_only_new_rows(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for n in range(3):
         table = store.append("m", "t", spark.createDataFrame([(n,)], "x long"))
-    folders = [p for p in (tmp_path / "m" / "t").iterdir() if p.is_dir()]
+    folders = (tmp_path / "m" / "t" / "loads").glob("_load=*")  # the first holds the columns
     assert sorted(r.x for r in table.collect()) == [0, 1, 2]
-    assert sorted(spark.read.parquet(str(p)).count() for p in folders) == [1, 1, 1]
+    assert sorted(spark.read.parquet(str(p)).count() for p in folders) == [0, 1, 1, 1]
