@@ -39,7 +39,7 @@ def needed_shingles(n):
 
     More of them let fewer documents through by chance, but more have to be kept.
     """
-    return 1 + n // 8
+    return 1 + n // 16
 
 
 def kept_shingles(n: int, percent: int) -> int:
@@ -101,13 +101,14 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
 
     ``known`` has the kept shingles.  One document stands for all with its set.
     """
-    rows = known.filter("node IS NOT NULL").select("node", F.explode("shingles").alias("h"))
+    rows = known.filter("node IS NOT NULL").select("node", F.explode("shingles").alias("h")).filter("h IS NOT NULL")
+    rows = rows.repartition("h")  # moved once for both uses below
     shared = rows.groupBy("h").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("h")
     hits = rows.join(shared.hint("merge"), "h").groupBy("node").agg(F.count(F.lit(1)).alias("hits"))
     nodes = known.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")
     )
-    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 8)
+    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 16)
     chosen = stage(nodes.join(hits, "node").filter(enough).select("doc_id").distinct(), new_run_dir(docs.sparkSession, "candidates"))
     texts = docs.join(chosen.hint("merge"), "doc_id", "left_semi")
     return hashed_sets(texts, size).filter("node IS NOT NULL").drop("doc_id").dropDuplicates(["node"])  # an id may stand for several texts
