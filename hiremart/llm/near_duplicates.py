@@ -34,22 +34,21 @@ from hiremart.session import new_run_dir
 from hiremart.sources.tables import read_table
 
 
-def needed_shingles(n):
-    """Shingles that a linked set of ``n`` must share with others among those kept.
-
-    More of them let fewer documents through by chance, but more have to be kept.
-    """
-    return 1 + n // 16
+#: A linked set shares one in so many of its shingles, and one more, among those kept.
+#: More of them let fewer documents through that only have a passage in common, but more have to be kept.
+SHARE = 8
+#: Marks in a filter of keys: a broadcast of at most 2**20 rows, however many keys there are.
+FILTER_BITS = 1 << 26
 
 
 def kept_shingles(n: int, percent: int) -> int:
-    """How many of ``n`` shingles in a common order hold ``needed_shingles(n)`` that a linked set keeps too.
+    """How many of ``n`` shingles in a common order hold ``1 + n // SHARE`` that a linked set keeps too.
 
     All but ``n - ceil(n * percent / 100)`` of a set's shingles are in every set it
     links with.  So that many more than needed are enough, and the other set
     keeps the same ones: the first that both have.
     """
-    return n + n * -percent // 100 + needed_shingles(n)
+    return n + n * -percent // 100 + 1 + n // SHARE
 
 
 def _list(values: list[np.ndarray]) -> pa.Array:
@@ -79,14 +78,29 @@ def hashed_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataF
     )
 
 
+def probable(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in ``keys``, and by chance a few others.
+
+    Put before an exact join, it spares most other rows the way there.  With
+    very many keys it lets more rows pass; the join's result stays the same.
+    """
+    at, word = f"pmod(xxhash64({{}}), {FILTER_BITS})", "shiftright({}, 6)"
+    bit = "shiftleft(1L, int({} & 63))"
+    marks = keys.select(F.expr(at.format(key)).alias("at")).groupBy(F.expr(word.format("at")).alias("_word"))
+    marks = marks.agg(F.expr(f"bit_or({bit.format('at')})").alias("_marks"))
+    own = at.format(column)
+    hit = F.expr(f"_marks & {bit.format(own)} <> 0")
+    return rows.join(F.broadcast(marks), F.expr(f"_word = {word.format(own)}")).filter(hit).drop("_word", "_marks")
+
+
 def _alike(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Exact intersections of candidate pairs (u, v): adds ``common``, ``linked``."""
-    first = sets.select(F.col("node").alias("u"), F.col("n").alias("n_u"), F.col("shingles").alias("s_u"))
-    second = sets.select(F.col("node").alias("v"), F.col("n").alias("n_v"), F.col("shingles").alias("s_v"))
+    """Exact intersections of candidate pairs (u, v), a written table: adds ``common``, ``linked``."""
+    first = probable(sets, "node", pairs, "u").select(F.col("node").alias("u"), F.col("n").alias("n_u"), F.col("shingles").alias("s_u"))
+    second = probable(sets, "node", pairs, "v").select(F.col("node").alias("v"), F.col("n").alias("n_v"), F.col("shingles").alias("s_v"))
     common = F.size(F.array_intersect("s_u", "s_v")).cast("long")
     return (
         pairs.join(first, "u")
@@ -108,9 +122,10 @@ def candidate_sets(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
     nodes = known.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")
     )
-    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / 16)
+    enough = F.col("hits") >= F.col("copies") * F.floor(1 + F.col("n") / SHARE)
     chosen = stage(nodes.join(hits, "node").filter(enough).select("doc_id").distinct(), new_run_dir(docs.sparkSession, "candidates"))
-    texts = docs.join(chosen.hint("merge"), "doc_id", "left_semi")
+    # Ids are distinct here; a semi-join would be moved before the filter.
+    texts = probable(docs, "doc_id", chosen, "doc_id").join(chosen.hint("merge"), "doc_id")
     return hashed_sets(texts, size).filter("node IS NOT NULL").drop("doc_id").dropDuplicates(["node"])  # an id may stand for several texts
 
 
@@ -122,11 +137,14 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
     is the mean frequency of the shingles: the centre of a group of copies has
     those that most of the group has.
     """
-    rows = sets.select("node", "n", F.explode("shingles").alias("h"))
-    used = rows.groupBy("h").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    ranked = rows.join(used, "h").groupBy("node", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "h"))).alias("ranked"), (F.sum("df") / F.col("n")).alias("weight")
+    rows = sets.select("node", F.explode("shingles").alias("h")).filter("node IS NOT NULL AND h IS NOT NULL")
+    rows = rows.repartition("h")  # moved once for both uses below
+    used = rows.groupBy("h").agg(F.count(F.lit(1)).alias("df"), F.min("node").alias("low"), F.max("node").alias("high"))
+    used = used.filter("low <> high").select("h", "df")
+    ranked = rows.join(used.hint("merge"), "h").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("df", "h"))).alias("ranked"), F.sum("df").alias("total")
     )
+    ranked = ranked.join(sets.select("node", "n").hint("merge"), "node").withColumn("weight", F.col("total") / F.col("n"))
     alone = F.col("n") - F.size("ranked")
     # Sets this alike share all but a quarter (rounded down) of each.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
@@ -179,6 +197,7 @@ def links(sets: DataFrame, percent: int) -> DataFrame:
     apart = (F.col("u") != F.col("v")) & ~F.coalesce(F.col("home") == F.col("home_v"), F.lit(False))
     rest = placed.filter("NOT coalesce(linked, false)").join(other, "pivot").filter(apart & near & _possible(percent))
     rest = rest.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    rest = stage(rest, new_run_dir(spark, "cell-pairs"))
     return found.unionByName(_verified(rest, sets, percent).filter("linked").select("u", "v"))
 
 

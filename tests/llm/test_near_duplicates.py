@@ -4,7 +4,7 @@ import re
 import pytest
 
 from hiremart.llm.components import connected_components
-from hiremart.llm.near_duplicates import document_groups, kept_shingles, needed_shingles, near_duplicate_groups
+from hiremart.llm.near_duplicates import SHARE, document_groups, kept_shingles, near_duplicate_groups, probable
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -80,7 +80,14 @@ def test_linked_sets_keep_enough_in_common():
         b = sorted(both | {rng.random() * rng.choice([1, 0.01]) for _ in range(room - more)})
         assert 100 * len(both) >= 75 * len(set(a) | set(b))
         kept_a, kept_b = a[: kept_shingles(len(a), 75)], b[: kept_shingles(len(b), 75)]
-        assert len(set(kept_a) & set(kept_b)) >= min(len(both), needed_shingles(max(len(a), len(b))))
+        assert len(set(kept_a) & set(kept_b)) >= min(len(both), 1 + max(len(a), len(b)) // SHARE)
+
+
+def test_filter_passes_every_key_and_few_others(spark):
+    rows, keys = spark.range(50000).withColumnRenamed("id", "place"), spark.range(0, 50000, 7)
+    got = {r.place for r in probable(rows, "place", keys, "id").collect()}
+    assert got >= set(range(0, 50000, 7)) and len(got) < 7143 + 100
+    assert probable(rows, "place", keys.limit(0), "id").count() == 0
 
 
 def test_components_of_a_chain(spark):
