@@ -5,8 +5,10 @@ Each element is known by its path.  Its occurrence vector (how often it is on
 which page) is summed up as one number; elements with equal numbers form an
 equivalence class, and classes that cover most of the host's pages nest, by
 path, into the template.  Of the slots between template elements, the one that
-holds the article is extracted.  Tags and names mark side elements, but one
-that holds the article, such as a form around the page, only wraps it.
+holds the article is extracted.  Boxes in it that say the same on the host's
+pages belong to the template and go, whatever their names.  Tags and names mark
+side elements whose text changes, but one that holds the article, such as a
+form around the page, only wraps it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,13 +45,20 @@ SIDE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice notices notification popup promo related replies reply respond search share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Of these, words for text that can outgrow the article.
+#: Words that may stand beside them. With any other word a name tells what a part of the article is about, such as "share-price".
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box btn button buttons center col column container content entry fixed form global google group"
+    " header horizontal icons inline inner item items js label leaderboard left link links list main mobile module outer page panel post posts"
+    " primary reader right row secondary section site slot social sticky text thread top unit user vertical wrap wrapper".split()
+)
+#: Of the side words, those for text that can outgrow the article.
 LONG_SIDE_WORDS = frozenset("comment comments disqus related replies reply respond".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
 _SPACE = re.compile(r"\s+")
+_HEADLINE = re.compile(r"<(h1)\b|</header\b", re.I)
 
 
 @dataclass
@@ -56,13 +66,15 @@ class Frame:
     """An open framing element.
 
     ``side`` is 0 for none, 1 for a form or a name that marks side elements, 2
-    for a name that marks long ones and 3 for a tag.
+    for a name that marks long ones and 3 for a tag.  A ``box`` has a name or is
+    a header, so it can be told from the text around it.
     """
 
     tag: str
     path: int
     side: int
     article: bool
+    box: bool = False
 
 
 class Element(NamedTuple):
@@ -70,7 +82,8 @@ class Element(NamedTuple):
 
     ``chars`` counts the text with no other side element around it within this
     one.  ``single`` elements occur once a page; the text of ``repeated`` ones
-    is the same on all pages.
+    is the same on all pages.  A ``fixed`` one is a box with the same text on
+    three pages or more, which are most of the host's.
     """
 
     path: int
@@ -81,6 +94,7 @@ class Element(NamedTuple):
     chars: int
     single: bool
     repeated: bool
+    fixed: bool = False
 
 
 def _side(tag: str, attributes: str, in_article: bool) -> int:
@@ -90,7 +104,8 @@ def _side(tag: str, attributes: str, in_article: bool) -> int:
         return 3
     if tag in ("html", "body", "article", "main") or not attributes:
         return 0
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+    names = [set(_WORD.findall(name.lower())) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    words = set().union(*(n for n in names if n <= SIDE_WORDS | PLAIN_WORDS))
     return 2 if words & LONG_SIDE_WORDS else int(bool(words & SIDE_WORDS))
 
 
@@ -136,23 +151,26 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[Frame, ...], str | None]]:
             above = frames[-1] if frames else Frame("", 0, 0, False)
             names = " ".join(sorted(m[0] or m[1] or m[2] for m in _NAMES.findall(attributes)))
             path = zlib.crc32(f"{tag} {re.sub(r'[0-9]+', '#', names)}".encode(), above.path)
-            frames = (*frames, Frame(tag, path, _side(tag, attributes, above.article), above.article or tag == "article"))
+            # The article's own header, which has its headline.
+            headed = tag == "header" and any(f.tag == "main" for f in frames) and (m := _HEADLINE.search(page, at)) and m[1]
+            side = _side(tag, attributes, above.article or bool(headed))
+            frames = (*frames, Frame(tag, path, side, above.article or tag == "article", bool(names) or tag == "header"))
             yield frames, None
     if text := block():
         yield frames, text
 
 
 def outline(blocks: Iterable[tuple[tuple[Frame, ...], str | None]]) -> dict[int, list[int]]:
-    """For each path: parent, depth, is an article, side, occurrences, characters and a digest of the text.
+    """For each path: parent, depth, is an article, side, occurrences, characters, a digest of the text and is a box.
 
     Path 0 is the whole page.
     """
-    found: dict[int, list[int]] = {0: [0, 0, False, 0, 1, 0, 0]}
+    found: dict[int, list[int]] = {0: [0, 0, False, 0, 1, 0, 0, False]}
     for frames, text in blocks:
         if text is None:
             last = frames[-1]
             parent = frames[-2].path if len(frames) > 1 else 0
-            found.setdefault(last.path, [parent, len(frames), last.tag in ("article", "main"), last.side, 0, 0, 0])[4] += 1
+            found.setdefault(last.path, [parent, len(frames), last.tag in ("article", "main"), last.side, 0, 0, 0, last.box])[4] += 1
             continue
         digest = zlib.crc32(text.encode("utf-8", "replace"))
         for frame in (*reversed(frames), None):
@@ -185,8 +203,8 @@ def _wrapper(elements: dict[int, Element], chains: dict[int, list[Element]]) ->
     return max(filter(fits, sides), key=lambda e: (e.path in holders, e.chars), default=None)
 
 
-def article_slot(found: Iterable[Element]) -> tuple[int, list[int]]:
-    """The path of the element that holds the article, and the side elements that only wrap it, innermost first.
+def article_slot(found: Iterable[Element]) -> tuple[int, list[int], list[int]]:
+    """The path of the element that holds the article, the side elements that only wrap it, innermost first, and the fixed boxes in it.
 
     Article elements with a fair part of the text win; otherwise it is the
     deepest element around all text that isn't the same on every page.  0
@@ -220,33 +238,42 @@ def article_slot(found: Iterable[Element]) -> tuple[int, list[int]]:
         fresh = fresh if fresh[0] else chars
         around = {e.path for e in shown if fresh[e.path] == fresh[0]}
     best = max((e for e in shown if e.single and e.path in around), key=lambda e: e.depth, default=elements[0])
-    return best.path, wrappers
+    # Where the slot itself never changes, its boxes tell nothing.
+    boxes = [e.path for e in shown if e.fixed and e.path not in wrappers and best in chains[e.path][1:]] if not best.repeated else []
+    return best.path, wrappers, boxes
 
 
-def extract_text(page: str, slot: int | None, wrappers: Sequence[int] = ()) -> str:
-    """Text of the slot without side elements, one line for each block.
+def extract_text(page: str, slot: int | None, wrappers: Sequence[int] = (), boxes: Sequence[int] = ()) -> str:
+    """Text of the slot without side elements and fixed boxes, one line for each block.
 
     A page without that slot, or without text in it, is its own template.
     """
     blocks = list(text_blocks(page))
 
-    def text_of(slot: int, wrappers: Sequence[int]) -> str:
-        # Other elements with the path of an outer wrapper stay side elements.
-        opened = {id(f) for frames, text in blocks if text is None and wrappers and frames[-1].path == wrappers[0] for f in frames}
+    def text_of(slot: int, wrappers: Sequence[int], boxes: Sequence[int]) -> str:
+        # Other elements with the path of an outer wrapper stay side elements,
+        # and of several forms only the one with the most text is around the article.
+        inner = wrappers[0] if wrappers else None
+        held = Counter()
+        for frames, text in blocks if wrappers else ():
+            held.update({id(f): len(text or "") for f in frames if f.path == inner})
+        most = max(held, key=held.__getitem__, default=None)
+        around = (x for x, text in blocks if text is None and x[-1].path == inner and (x[-1].tag != "form" or id(x[-1]) == most))
+        opened = {id(f) for frames in around for f in frames}
         return "\n".join(
             text
             for frames, text in blocks
-            if text and not any(f.side and id(f) not in opened for f in frames) and (not slot or any(f.path == slot for f in frames))
+            if text and not any(f.path in boxes or (f.side and id(f) not in opened) for f in frames) and (not slot or any(f.path == slot for f in frames))
         )
 
-    if slot is not None and (text := text_of(slot, wrappers)):
+    if slot is not None and (text := text_of(slot, wrappers, boxes)):
         return text
     own = outline(blocks).items()
     return text_of(*article_slot(Element(path, *x[:4], x[5], x[4] == 1, True) for path, x in own))
 
 
 def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
-    """``host``, ``slot`` (path of the article's element) and ``wrappers`` (side elements around it) of each host with a template."""
+    """Of each host with a template: ``slot`` (path of the article's element), ``wrappers`` (side elements around it) and ``boxes`` (fixed ones in it)."""
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,17 +281,17 @@ def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
             for key, host, page in zip(*(batch.column(i) for i in range(3))):
                 key, host = key.as_py(), host.as_py()
                 rows += ((host, key, path, *entry) for path, entry in outline(text_blocks(page.as_py())).items())
-            columns = list(zip(*rows)) or [[]] * 10
-            kinds = (pa.string(), *[pa.int64()] * 3, pa.int32(), pa.bool_(), pa.int32(), *[pa.int64()] * 3)
-            names = ["host", "page", "path", "parent", "depth", "article", "side", "n", "chars", "digest"]
+            columns = list(zip(*rows)) or [[]] * 11
+            kinds = (pa.string(), *[pa.int64()] * 3, pa.int32(), pa.bool_(), pa.int32(), *[pa.int64()] * 3, pa.bool_())
+            names = ["host", "page", "path", "parent", "depth", "article", "side", "n", "chars", "digest", "box"]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     found = pages.select("page", "host", "html").mapInArrow(
         outlines,
-        "host string, page long, path long, parent long, depth int, article boolean, side int, n long, chars long, digest long",
+        "host string, page long, path long, parent long, depth int, article boolean, side int, n long, chars long, digest long, box boolean",
     )
     elements = found.groupBy("host", "path").agg(
-        *(F.min(c).alias(c) for c in ("parent", "depth", "article", "side")),
+        *(F.min(c).alias(c) for c in ("parent", "depth", "article", "side", "box")),
         F.count(F.lit(1)).alias("pages"),
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
         F.max("n").alias("most"),
@@ -276,6 +303,7 @@ def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
         elements.withColumn("all", F.max("pages").over(host))
         .withColumn("single", (F.col("most") == 1) & (F.count(F.lit(1)).over(alike) > 1))
         .withColumn("repeated", F.col("alike") & (F.col("pages") == F.col("all")))
+        .withColumn("fixed", F.col("box") & F.col("alike") & (F.col("pages") >= 3))
         .filter((F.col("pages") >= support * F.col("all")) & (F.col("all") > 1))
     )
     hosts = template.groupBy("host").agg(F.collect_list(F.struct(*Element._fields)).alias("elements"))
@@ -283,10 +311,10 @@ def host_templates(pages: DataFrame, support: float = 0.5) -> DataFrame:
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [article_slot(Element(**e) for e in elements) for elements in batch.column(1).to_pylist()]
-            slot, wrappers = pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column(0), slot, wrappers], ["host", "slot", "wrappers"])
+            slot, lists = pa.array([x[0] for x in found], pa.int64()), ([x[i] for x in found] for i in (1, 2))
+            yield pa.record_batch([batch.column(0), slot, *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["host", "slot", "wrappers", "boxes"])
 
-    return hosts.mapInArrow(slots, "host string, slot long, wrappers array<long>")
+    return hosts.mapInArrow(slots, "host string, slot long, wrappers array<long>, boxes array<long>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -308,11 +336,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract_text(page.as_py(), slot.as_py(), wrappers.as_py() or ()) for page, slot, wrappers in zip(*batch.columns[2:])]
+            rows = zip(*batch.columns[2:])
+            texts = [extract_text(page.as_py(), slot.as_py(), *(x.as_py() or () for x in lists)) for page, slot, *lists in rows]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "wrappers")
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "wrappers", "boxes")
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")
 
 

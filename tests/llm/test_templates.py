@@ -74,6 +74,22 @@ def test_text_in_several_elements_is_whole(spark):
         assert r.text == "\n".join(filter(None, [f"{intro} {r.page_id}", story * (r.page_id % 3)]))
 
 
+def test_template_decides_about_boxes(spark):
+    # Made-up pages: names that only contain a side word, a headline in the header of main, and a box named like nothing known.
+    offer = "<div class='stay-close'><p>Our weekly letter<p>Write to us</div>"
+    parts = "<section id='search-algorithms'><p>Search # ends</section><div class='share-price'>Price #</div>"
+    layouts = [
+        HEAD + f"<main><header>Site name</header><header><h1>Title #</h1></header><p>Same<p>Text #{parts}</main>",
+        HEAD + f"<nav>Home</nav><article><h1>Title #</h1><p>Same<p>Text #{parts}</article><footer>Site</footer>",
+    ]
+    text = "Title #\nSame\nText #\nSearch # ends\nPrice #"
+    assert _texts(spark, layouts) == [{text}] * 2
+    boxed = [p.replace("<p>Same", offer + "<p>Same") for p in layouts]
+    rows = [(i, f"http://{k}.example/{i}", p.replace("#", str(i) * 3)) for k, p in enumerate(boxed) for i in range(1, 7)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text.replace(str(r.page_id) * 3, "#") for r in got} == {text}
+
+
 def test_single_page_is_its_own_template():
     assert extract_text(HEAD + "".join(SIDES) + f"<article>{ARTICLE}", None) == TEXT
     assert extract_text("<script>never closed", None) == ""
