@@ -44,16 +44,19 @@ def qualify(df: DataFrame, window_value: Column, cond) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep, per key, the row with the greatest ``recency`` tuple.
 
-    Implemented as ``max_by`` over a struct of the row, an aggregate with a
-    partial (map-side) phase, so a key holding a third of all rows is reduced
-    before the shuffle.  Rows tied on ``recency`` must be identical or the
-    choice among them is arbitrary.
+    Implemented as ``max_by`` over a struct of the row.  Such an aggregate
+    sorts its input, also in its partial phase, so rows are first dealt by key
+    and recency to partitions of bounded size; a task never sorts a whole input
+    file.  The versions of a frequent key are spread and reduced there, before
+    the key's few remaining rows meet.  Rows tied on ``recency`` must be
+    identical or the choice among them is arbitrary.
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
     order = F.struct(*[F.col(c) for c in recency])
     return (
-        df.groupBy(*keys)
+        df.repartition(*keys, *recency)
+        .groupBy(*keys)
         .agg(F.max_by(packed, order).alias("_hm_row"))
         .select(*keys, *[F.col(f"_hm_row.{c}").alias(c) for c in others])
         .select(*df.columns)

@@ -24,8 +24,7 @@ def _split_feed(spark, base, folder, parts):
     the last file, to drive several micro-batches."""
     from pyspark.sql import functions as F
 
-    from hiremart.sources.tables import read_table
-
+    
     feed = read_table(spark, base, "posting_updates").withColumn("_p", F.abs(F.xxhash64("job_id", "extracted_at")) % parts)
     for i in range(parts):
         feed.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
@@ -37,8 +36,7 @@ def test_upsert_restart_resumes(spark, sf001, tmp_path):
     import shutil
 
     from hiremart.sources.schemas import POSTING_UPDATES
-    from hiremart.sources.tables import read_table
-
+    
     parts = _split_feed(spark, sf001, str(tmp_path / "parts"), 4)
     landing = tmp_path / "landing" / "posting_updates.parquet"
     landing.mkdir(parents=True)
@@ -71,8 +69,7 @@ def test_monitor_restart_does_not_double_count(spark, sf001, tmp_path):
 
 def test_compaction_keeps_the_state(spark, sf001, tmp_path):
     from hiremart.sources.schemas import POSTING_UPDATES
-    from hiremart.sources.tables import read_table
-
+    
     fact = read_table(spark, sf001, "job_postings_fact")
     root = str(tmp_path / "state")
     stream = spark.readStream.schema(POSTING_UPDATES).option("pathGlobFilter", "posting_updates.parquet").parquet(sf001)
@@ -99,3 +96,13 @@ def test_a_late_version_never_wins(spark):
     after = s.apply_newer(state, batch)
     assert {r.job_id: r.job_title for r in after.collect()} == {1: "new", 2: "dated", 3: "kept", 4: "second"}
     assert "FullOuter" not in after._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_versions_are_dealt_out_before_they_are_sorted(spark):
+    from hiremart.operators.windows import latest_per_key
+
+    rows = spark.range(100).selectExpr("id % 7 AS k", "id AS at", "string(id) AS v")
+    newest = latest_per_key(rows, ["k"], ["at"])
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("SortAggregate")  # the lowest step that sorts comes after a shuffle
+    assert sorted(tuple(r) for r in newest.collect()) == [(i % 7, i, str(i)) for i in sorted(range(93, 100), key=lambda i: i % 7)]
