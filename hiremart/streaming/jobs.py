@@ -9,12 +9,13 @@ processes whatever input is present and then stops.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.windows import latest_per_key
-from hiremart.session import new_run_dir
+from hiremart.session import new_run_dir, shuffle_partitions
 from hiremart.sources.schemas import FACT_COLUMNS, POSTING_UPDATES, POSTING_WITHDRAWALS
 from hiremart.sources.tables import read_table
 from hiremart.fs import child_names, touch
@@ -36,22 +37,27 @@ def ingest(stream: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def apply_newer(target: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_newer(target: DataFrame, batch: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Apply one batch of posting versions to a state carrying ``extracted_at``.
 
     Per job_id the newest version in the batch wins; it replaces the state
     row only when the state row is older (a fact row without a version counts
     as oldest), so late and repeated rows never undo a newer state and
-    replaying a batch changes nothing.
+    replaying a batch changes nothing.  Of the postings' columns only
+    ``columns`` are carried along (``job_id`` is one of them).
     """
-    cols = [*FACT_COLUMNS, "extracted_at"]
-    latest = latest_per_key(batch.select(*cols), ["job_id"], ["extracted_at"])
-    # Only ids and versions of the state meet the batch; its rows stay where they are.
-    held = target.select("job_id", "extracted_at").join(latest.select("job_id"), "job_id", "left_semi")
+    cols = [*columns, "extracted_at"]
+    # Ids and versions alone decide; rows of the state stay where they are.  Ids
+    # take little room when moved and much when sorted, so all partitions get some.
+    newest = batch.groupBy("job_id").agg(F.max("extracted_at").alias("extracted_at"))
+    ids = target.select("job_id", "extracted_at").repartition(shuffle_partitions(target.sparkSession), "job_id")
+    held = ids.join(newest.select("job_id"), "job_id", "left_semi")
     held = held.groupBy("job_id").agg(F.max("extracted_at").alias("held_at"))
-    newer = F.col("held_at").isNull() | (F.col("extracted_at") > F.col("held_at"))
-    winners = latest.join(held, "job_id", "left").filter(newer).select(*cols)
-    return target.join(winners.select("job_id"), "job_id", "left_anti").select(*cols).unionByName(winners)
+    newer = F.coalesce(F.col("held_at").isNull() | (F.col("extracted_at") > F.col("held_at")), F.lit(False))
+    met = newest.join(held, "job_id", "left").select("job_id", newer.alias("newer"))
+    latest = latest_per_key(batch.select(*cols), ["job_id"], ["extracted_at"])
+    winners = latest.join(met.filter("NOT newer").select("job_id"), "job_id", "left_anti")
+    return target.join(met.filter("newer").select("job_id"), "job_id", "left_anti").select(*cols).unionByName(winners.select(*cols))
 
 
 class SnapshotUpserter:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from hiremart.plans import upkeep as u
+from hiremart.sources.tables import read_table
 from hiremart.streaming import jobs as s
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
 
@@ -24,7 +25,8 @@ def _split_feed(spark, base, folder, parts):
     the last file, to drive several micro-batches."""
     from pyspark.sql import functions as F
 
-    
+    from hiremart.sources.tables import read_table
+
     feed = read_table(spark, base, "posting_updates").withColumn("_p", F.abs(F.xxhash64("job_id", "extracted_at")) % parts)
     for i in range(parts):
         feed.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
@@ -36,7 +38,8 @@ def test_upsert_restart_resumes(spark, sf001, tmp_path):
     import shutil
 
     from hiremart.sources.schemas import POSTING_UPDATES
-    
+    from hiremart.sources.tables import read_table
+
     parts = _split_feed(spark, sf001, str(tmp_path / "parts"), 4)
     landing = tmp_path / "landing" / "posting_updates.parquet"
     landing.mkdir(parents=True)
@@ -69,7 +72,8 @@ def test_monitor_restart_does_not_double_count(spark, sf001, tmp_path):
 
 def test_compaction_keeps_the_state(spark, sf001, tmp_path):
     from hiremart.sources.schemas import POSTING_UPDATES
-    
+    from hiremart.sources.tables import read_table
+
     fact = read_table(spark, sf001, "job_postings_fact")
     root = str(tmp_path / "state")
     stream = spark.readStream.schema(POSTING_UPDATES).option("pathGlobFilter", "posting_updates.parquet").parquet(sf001)
@@ -98,6 +102,14 @@ def test_a_late_version_never_wins(spark):
     assert "FullOuter" not in after._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_state_ids_are_spread_over_all_partitions(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    fact = read_table(spark, sf0001, "job_postings_fact").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    after = s.apply_newer(fact, read_table(spark, sf0001, "posting_updates"))
+    assert "REPARTITION_BY_NUM" in after._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_are_dealt_out_before_they_are_sorted(spark):
     from hiremart.operators.windows import latest_per_key
 
