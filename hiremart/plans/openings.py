@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import month_start, quarter_start, year_start
 from hiremart.operators.numbering import running_count
 from hiremart.plans.upkeep import POSTING_UPSERT_LATEST_SQL, latest_postings
-from hiremart.sources.schemas import FACT_COLUMNS
 from hiremart.sources.tables import read_table
 from hiremart.streaming.jobs import STREAM_SNAPSHOT_SYNC_SQL, apply_newer, marked_open
 
@@ -121,8 +120,9 @@ def open_postings_daily(spark: SparkSession, base: str, first_day: str = "2023-0
 
 def withdrawn_posting_alternatives(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """For postings taken down: the nearest open ones of the same role and country that pay at least as much."""
-    fact = read_table(spark, base, "job_postings_fact").select(*FACT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("extracted_at"))
-    postings = apply_newer(fact, read_table(spark, base, "posting_updates"))
+    needed = ["job_id", "job_title_short", "job_country", "salary_year_avg"]
+    fact = read_table(spark, base, "job_postings_fact").select(*needed, F.lit(None).cast("timestamp_ntz").alias("extracted_at"))
+    postings = apply_newer(fact, read_table(spark, base, "posting_updates"), needed)
     return alternatives(marked_open(postings, read_table(spark, base, "posting_withdrawals")), k)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.numbering import running_count
 from hiremart.plans import openings as o
-from tests.conftest import assert_matches_sql, data_dir
+from hiremart.sources.tables import read_table
+from tests.conftest import assert_matches_sql, data_dir, spark_rows
 
 CASES = [
     (o.reposted_openings, o.REPOSTED_OPENINGS_SQL),
@@ -51,3 +52,13 @@ def test_running_count_over_partitions(spark):
     rows = spark.range(1000).withColumn("odd", F.col("id") % 2 == 1)
     counted = running_count(rows, ["id"], F.col("odd"), "n", partitions=7)
     assert [r["n"] for r in counted.orderBy("id").collect()] == [(i + 1) // 2 for i in range(1000)]
+
+
+def test_only_the_needed_columns_meet_the_feed(spark, sf0001):
+    from hiremart.streaming.jobs import apply_newer
+
+    fact = read_table(spark, sf0001, "job_postings_fact").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    feed = read_table(spark, sf0001, "posting_updates")
+    narrow = apply_newer(fact, feed, ["job_id", "job_title_short"])
+    assert narrow.columns == ["job_id", "job_title_short", "extracted_at"]
+    assert spark_rows(narrow) == spark_rows(apply_newer(fact, feed).select(*narrow.columns))
