@@ -111,6 +111,17 @@ def profile_table(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*items)).alias("x")).select("x.*")
 
 
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A hash of the ``columns`` of a row of ``df``, whichever of them are null.
+
+    Spark's hash passes over nulls, so a value that moves to the next column
+    would go unseen; the places of the nulls are hashed as well.
+    """
+    nested = {f.name for f in df.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))}
+    nulls = F.concat(F.lit(""), *(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    return F.xxhash64(nulls, *(F.col(c).cast("string") if c in nested else F.col(c) for c in columns))
+
+
 def changed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] | None = None, buckets: int = 1 << 14) -> tuple[DataFrame, DataFrame]:
     """The rows of both tables whose bucket of ``keys`` (default: all columns) differs.
 
@@ -121,7 +132,7 @@ def changed_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] | None = None,
     keys = list(keys or a.columns)
     b = b.select(*a.columns)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    row = F.xxhash64(*a.columns)
+    row = row_digest(a, a.columns)
 
     def digests(df: DataFrame, side: str) -> DataFrame:
         # Halves of the hash, so that sums can't overflow.

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators.numbering import build_dimension
-from hiremart.operators.quality import changed_rows
-from hiremart.operators.storage import TableStore
+from hiremart.operators.quality import changed_rows, row_digest
+from hiremart.operators.storage import TableStore, stage
 from hiremart.plans import marts as M
 from hiremart.plans.checks import fact_constraints
 from hiremart.plans.upkeep import publication_checks
@@ -37,13 +37,14 @@ def marts_of(star: Star) -> dict[str, DataFrame]:
 def table_changes(name: str, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows of ``new`` and how many keys came, changed and went.  NULLs are equal.
 
-    Only buckets of keys whose digests differ are compared row by row.
+    Only buckets of keys whose digests differ are compared row by row, and of
+    those rows only keys and digests are moved.
     """
     others = [c for c in new.columns if c not in keys]
     rows = new.agg(F.count(F.lit(1)).alias("row_count"))
     old, new = changed_rows(old, new, keys)
-    was = old.select(F.struct(*keys).alias("old_key"), F.struct(*others).alias("was"))
-    now = new.select(F.struct(*keys).alias("new_key"), F.struct(*others).alias("now"))
+    was = old.select(F.struct(*keys).alias("old_key"), row_digest(old, others).alias("was"))
+    now = new.select(F.struct(*keys).alias("new_key"), row_digest(old, others).alias("now"))
     same = reduce(Column.__and__, [F.col(f"old_key.{k}").eqNullSafe(F.col(f"new_key.{k}")) for k in keys])
     both = F.col("old_key").isNotNull() & F.col("new_key").isNotNull()
     counts = was.join(now, same, "full").agg(
@@ -67,7 +68,9 @@ def warehouse_daily_refresh(spark: SparkSession, base: str, out: str | None = No
     if store.exists("warehouse", "job_postings_fact"):
         old = {n: spark.read.parquet(store.latest_published("warehouse", n)) for n in REFRESHED}
     else:
-        old = {"job_postings_fact": star.fact.withColumn("extracted_at", F.lit(None).cast("timestamp_ntz")), **marts_of(star)}
+        # Written, as the report reads them several times.
+        old = {n: stage(df, new_run_dir(spark, "marts-before")) for n, df in marts_of(star).items()}
+        old["job_postings_fact"] = star.fact.withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
     before = old["job_postings_fact"]
     path = store.write_version("warehouse", "job_postings_fact", apply_newer(before, read_table(spark, base, "posting_updates")))
     fact = spark.read.parquet(path)

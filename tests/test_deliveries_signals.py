@@ -99,3 +99,16 @@ def test_daily_refresh_counts_changes_once(spark, sf001, tmp_path):
     assert report["flat_posting_mart"][:2] == (new.count(), inserted)
     again = {r[0]: tuple(r)[1:] for r in refresh.warehouse_daily_refresh(spark, sf001, out=str(tmp_path)).collect()}
     assert again == {name: (row[0], 0, 0, 0) for name, row in report.items()}
+
+
+def test_changes_see_a_value_that_moves_beside_a_null(spark):
+    schema = "id long, a long, b long"
+    old = spark.createDataFrame([(1, 5, None), (2, 1, 1), (3, 1, 1)], schema)
+    new = spark.createDataFrame([(1, None, 5), (2, 1, 1), (4, 1, 1)], schema)
+    assert [tuple(r) for r in refresh.table_changes("t", old, new, ["id"]).collect()] == [("t", 3, 1, 1, 1)]
+
+
+def test_changes_move_digests_instead_of_rows(spark):
+    rows = spark.range(9).selectExpr("id", "string(id) AS wide")
+    plan = refresh.table_changes("t", rows, rows, ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(wide" not in plan and "named_struct(wide" not in plan
