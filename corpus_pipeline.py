@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremart.llm.mixture import mix_sources, sized_documents
-from hiremart.llm.near_duplicates import near_duplicate_groups
+from hiremart.llm.near_duplicates import improbable, near_duplicate_groups, probable
 from hiremart.llm.packing import pack_documents
 from hiremart.llm.quality import keep_good_documents
 from hiremart.llm.tokens import tokenizer_spec
@@ -48,9 +48,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = near_duplicate_groups(named.select(F.col(key).alias("doc_id"), "text")).filter("n_shingles > 0").groupBy("doc_id")
     groups = groups.agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
     extra = stage(groups.filter("component_id < doc_id OR n > 1"), new_run_dir(spark, "copies"))
-    keys = extra.withColumnRenamed("doc_id", key)
-    repeated = named.join(keys.filter(F.col("component_id") == F.col(key)).select(key), key, "left_semi").dropDuplicates([key])
-    return named.join(keys.select(key), key, "left_anti").unionByName(repeated).select(*docs.columns)
+    # Only texts that may have to go are moved; an anti-join would be put before the filter and move all.
+    first = _spare_name(docs, "first")
+    listed = probable(named, key, extra, "doc_id").join(
+        extra.select(F.col("doc_id").alias(key), (F.col("component_id") == F.col("doc_id")).alias(first)), key, "left"
+    )
+    others = improbable(named, key, extra, "doc_id").select(*docs.columns)
+    others = others.unionByName(listed.filter(F.col(first).isNull()).select(*docs.columns))
+    return others.unionByName(listed.filter(first).dropDuplicates([key]).select(*docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,19 +78,30 @@ def hashed_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataF
     )
 
 
+def _marked(rows: DataFrame, column: str, keys: DataFrame, key: str, listed: bool) -> DataFrame:
+    """The ``rows`` whose ``column`` has a mark in a filter of ``keys``, or else those without."""
+    at, place = f"pmod(xxhash64({{}}), {FILTER_BITS})", "shiftright({}, 6)"
+    bit = "shiftleft(1L, int({} & 63))"
+    word, marks = (c + "_" * max(map(len, rows.columns)) for c in ("word", "marks"))  # no column of ``rows`` is as long
+    own = at.format(column)
+    found = keys.select(F.expr(at.format(key)).alias("at")).groupBy(F.expr(place.format("at")).alias(word))
+    found = found.agg(F.expr(f"bit_or({bit.format('at')})").alias(marks))
+    joined = rows.join(F.broadcast(found), F.expr(f"{word} = {place.format(own)}"), "inner" if listed else "left")
+    return joined.filter(F.expr(f"coalesce({marks} & {bit.format(own)}, 0) {'<>' if listed else '='} 0")).drop(word, marks)
+
+
 def probable(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``column`` is in ``keys``, and by chance a few others.
 
     Put before an exact join, it spares most other rows the way there.  With
     very many keys it lets more rows pass; the join's result stays the same.
     """
-    at, word = f"pmod(xxhash64({{}}), {FILTER_BITS})", "shiftright({}, 6)"
-    bit = "shiftleft(1L, int({} & 63))"
-    marks = keys.select(F.expr(at.format(key)).alias("at")).groupBy(F.expr(word.format("at")).alias("_word"))
-    marks = marks.agg(F.expr(f"bit_or({bit.format('at')})").alias("_marks"))
-    own = at.format(column)
-    hit = F.expr(f"_marks & {bit.format(own)} <> 0")
-    return rows.join(F.broadcast(marks), F.expr(f"_word = {word.format(own)}")).filter(hit).drop("_word", "_marks")
+    return _marked(rows, column, keys, key, True)
+
+
+def improbable(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that ``probable`` leaves out: none has its ``column`` in ``keys``."""
+    return _marked(rows, column, keys, key, False)
 
 
 def _alike(common: Column, a: Column, b: Column, percent: int) -> Column:

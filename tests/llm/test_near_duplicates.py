@@ -4,7 +4,7 @@ import re
 import pytest
 
 from hiremart.llm.components import connected_components
-from hiremart.llm.near_duplicates import SHARE, document_groups, kept_shingles, near_duplicate_groups, probable
+from hiremart.llm.near_duplicates import SHARE, document_groups, improbable, kept_shingles, near_duplicate_groups, probable
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -88,6 +88,10 @@ def test_filter_passes_every_key_and_few_others(spark):
     got = {r.place for r in probable(rows, "place", keys, "id").collect()}
     assert got >= set(range(0, 50000, 7)) and len(got) < 7143 + 100
     assert probable(rows, "place", keys.limit(0), "id").count() == 0
+    assert {r.place for r in improbable(rows, "place", keys, "id").collect()} == set(range(50000)) - got
+    assert improbable(rows, "place", keys.limit(0), "id").count() == 50000
+    named = spark.createDataFrame([(1, 5), (2, 6), (None, 7)], "word int, marks int")
+    assert set(map(tuple, improbable(named, "word", named.filter("word = 1"), "word").collect())) == {(2, 6), (None, 7)}
 
 
 def test_components_of_a_chain(spark):

@@ -64,6 +64,30 @@ def test_clashing_columns_shared_ids_and_repeated_rows(spark, folder):
     assert all(n <= 2 * given[r] for r, n in drawn.items())
 
 
+def _rows_moved(plan):
+    """Rows that the shuffles of an executed plan wrote."""
+    name, below = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return _rows_moved(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _rows_moved(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_rows_moved(below.apply(i)) for i in range(below.size()))
+
+
+def test_texts_without_near_duplicates_stay_in_place(spark, folder):
+    rng = random.Random(3)
+    texts = [_text(rng) for _ in range(400)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(500, texts[0]), (501, texts[1]), (2, texts[2])]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        single = pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder)
+        assert sorted(map(tuple, single.collect())) == rows[:400]
+        assert 0 < _rows_moved(single._jdf.queryExecution().executedPlan()) < 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_whole_run(spark, folder):
     assert pipeline.run(spark, folder).count() > 500
 
